@@ -7,7 +7,8 @@ from pyspark.sql import SparkSession
 
 
 def data_dir(sf: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], f"sf{sf}")
+    name = sf if sf == "odd" or sf.startswith("sf") else f"sf{sf}"
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
