@@ -44,6 +44,18 @@ def latest_batch_date(spark: SparkSession, root: str) -> str | None:
     return row["d"] if row else None
 
 
+def next_batch_date(spark: SparkSession, root: str) -> str | None:
+    """The batch date a scheduler would run next: the oldest date with a
+    landed file that has no successful load since its latest landing, or the
+    latest date when every file is loaded."""
+    from tillhouse.plans.runlog import pending_files
+
+    row = pending_files(spark, root).agg(F.min("dt").alias("d")).first()
+    if row and row["d"]:
+        return row["d"]
+    return latest_batch_date(spark, root)
+
+
 def clean_one_date_lines(spark: SparkSession, root: str, d: str) -> DataFrame:
     """Current lines of batch date ``d`` cleaned on their own."""
     raw = tables.invoice_lines(spark, root).where(F.col("dt") == d)
@@ -97,3 +109,102 @@ clean_lines AS (
 )"""
 
 CLEAN_TRANSACTIONS_SQL = "WITH " + CLEAN_LINES_SQL + "\nSELECT * FROM clean_lines"
+
+
+# ----------------------------------------------------------- register feed
+
+
+def clean_with_totals(spark: SparkSession, root: str) -> DataFrame:
+    """The typed register feed cleaned: rows missing invoice or customer go,
+    quantity and price must be positive, and each line gets its total.
+    Repeats and cancellations stay."""
+    from tillhouse.operators.cleaning import clean_feed
+
+    return clean_feed(tables.pos_lines(spark, root))
+
+
+def conform_feed_columns(spark: SparkSession, root: str) -> DataFrame:
+    """The typed register feed under canonical names, values unchanged."""
+    from tillhouse.operators.cleaning import conform_columns
+
+    return conform_columns(tables.pos_lines(spark, root)).select(
+        "invoice_no", "stock_code", "quantity", "invoice_date", "unit_price", "customer_id"
+    )
+
+
+def unified_clean_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Clean landed lines and the cleaned register feed as one set of
+    canonical lines, tagged with their source; no deduplication across feeds."""
+    from tillhouse.functions import integer_part
+
+    landed = clean_transactions(spark, root).select(
+        F.lit("landed").alias("source"),
+        "invoice_no",
+        "stock_code",
+        "quantity",
+        "invoice_date",
+        F.col("unit_price").try_cast("decimal(10,2)").alias("unit_price"),
+        integer_part("customer_id", "bigint").alias("customer_id"),
+        "total_amount",
+    )
+    register = clean_with_totals(spark, root).select(
+        F.lit("register").alias("source"),
+        "invoice_no",
+        "stock_code",
+        "quantity",
+        "invoice_date",
+        "unit_price",
+        "customer_id",
+        "total_amount",
+    )
+    return landed.unionByName(register)
+
+
+def flag_wholesale(df: DataFrame, min_units: int = 100) -> DataFrame:
+    """An example of a user step: mark lines of at least ``min_units`` units
+    as wholesale."""
+    return df.withColumn("is_wholesale", F.col("quantity") >= min_units)
+
+
+def custom_step_on_clean_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The clean lines passed through a user-supplied step (here
+    :func:`flag_wholesale`)."""
+    from tillhouse.operators.cleaning import custom_step
+
+    return custom_step(clean_transactions(spark, root), flag_wholesale)
+
+
+def typed_valid_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Cleaning steps applied in sequence as one lazy plan: casts,
+    standardisation and the validity filters, without deduplication."""
+    from tillhouse.operators.cleaning import cast_types, keep_valid_rows, standardize, step_pipeline
+
+    return step_pipeline([cast_types, standardize, keep_valid_rows])(canonical_current_lines(spark, root))
+
+
+CLEAN_WITH_TOTALS_SQL = """
+WITH p AS (
+  SELECT InvoiceNo AS invoice_no, StockCode AS stock_code, Quantity, InvoiceDate, CustomerID,
+         CASE WHEN isfinite(UnitPrice) THEN CAST(round(TRY_CAST(CAST(UnitPrice AS VARCHAR) AS DECIMAL(38, 12)), 2) AS DOUBLE)
+              ELSE UnitPrice END AS price
+  FROM pos_lines WHERE InvoiceNo IS NOT NULL AND CustomerID IS NOT NULL)
+SELECT invoice_no, stock_code, TRY_CAST(Quantity AS INTEGER) AS quantity,
+       try_strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S') AS invoice_date,
+       TRY_CAST(price AS DECIMAL(10, 2)) AS unit_price, CustomerID AS customer_id,
+       TRY_CAST(TRY_CAST(Quantity AS DECIMAL(10, 0)) * TRY_CAST(price AS DECIMAL(20, 2)) AS DECIMAL(12, 2)) AS total_amount
+FROM p WHERE Quantity > 0 AND price > 0 AND isfinite(price)"""
+
+CONFORM_COLUMNS_SQL = """
+SELECT InvoiceNo AS invoice_no, StockCode AS stock_code, Quantity AS quantity, InvoiceDate AS invoice_date,
+       UnitPrice AS unit_price, CustomerID AS customer_id FROM pos_lines"""
+
+COUNT_CLEAN_ROWS_SQL = "WITH " + CURRENT_LINES_SQL.replace("current_lines AS", "cur AS") + """,
+current_lines AS (SELECT * FROM cur)""" + TYPED_LINES_SQL[len(CURRENT_LINES_SQL):] + """,
+valid_lines AS (
+  SELECT * FROM typed_lines
+  WHERE quantity > 0 AND unit_price > 0 AND isfinite(unit_price)
+    AND customer_id IS NOT NULL AND NOT starts_with(invoice_no, 'C')),
+per_date AS (SELECT DISTINCT dt, invoice_no, stock_code, customer_id FROM valid_lines),
+r AS (SELECT dt, count(*) AS raw_rows FROM current_lines GROUP BY dt),
+c AS (SELECT dt, count(*) AS clean_rows FROM per_date GROUP BY dt)
+SELECT r.dt, raw_rows, coalesce(clean_rows, 0) AS clean_rows FROM r LEFT JOIN c USING (dt)"""
