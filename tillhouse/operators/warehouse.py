@@ -151,24 +151,31 @@ def not_in_facts(candidates: DataFrame, facts: DataFrame) -> DataFrame:
     return candidates.join(stored, cond, "left_anti")
 
 
-def assign_ids(rows: DataFrame, start_after: int, order_col: str = "invoice_date", tiebreak: list[str] | None = None) -> DataFrame:
+def assign_ids(
+    rows: DataFrame,
+    start_after: int,
+    order_cols: str | list[str] = "invoice_date",
+    tiebreak: list[str] | None = None,
+) -> DataFrame:
     """Give each row a distinct id above ``start_after`` that increases with
-    ``order_col``.
+    ``order_cols``.
 
     A global row number would move every row to one task.  Instead the rows
-    are counted per ``order_col`` value (a table as small as the number of
-    distinct timestamps), a running sum over that table gives each value its
-    offset, and a row number within each value adds the rest.  The result is
-    deterministic, so a retried task assigns the same ids.
+    are counted per ``order_cols`` value (a table as small as the number of
+    distinct values, such as sale minutes), a running sum over that table
+    gives each value its offset, and a row number within each value adds the
+    rest.  The result is deterministic, so a retried task assigns the same
+    ids.
     """
+    order = [order_cols] if isinstance(order_cols, str) else list(order_cols)
     tiebreak = tiebreak or []
-    counts = rows.groupBy(order_col).agg(F.count(F.lit(1)).alias("_n"))
+    counts = rows.groupBy(*order).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
-        order_col,
-        (F.sum("_n").over(Window.orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
+        *order,
+        F.sum("_n").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
     ).fillna(0, ["_offset"])
-    joined = join_small(rows, offsets, [order_col])
-    within = F.row_number().over(Window.partitionBy(order_col).orderBy(*[F.col(c).asc_nulls_first() for c in tiebreak]))
+    joined = join_small(rows, offsets, order)
+    within = F.row_number().over(Window.partitionBy(*order).orderBy(*[F.col(c).asc_nulls_first() for c in tiebreak]))
     return joined.withColumn("transaction_id", (F.lit(int(start_after)) + F.col("_offset") + within).cast("bigint")).drop(
         "_offset"
     )

@@ -81,21 +81,30 @@ def _both_directions(edges: DataFrame) -> DataFrame:
     )
 
 
+CHECKPOINT_EVERY = 10
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     Each round replaces a node's label by the smallest label among itself
-    and its neighbours; it stops when no label changes.  Labels are
-    checkpointed each round, so the plan does not grow with the rounds.
+    and its neighbours; it stops when no label changes.  Rounds are cached
+    and every tenth is checkpointed, so the plan stays short and a lost
+    executor recomputes at most ten rounds.
     """
     checkpoint_root(edges.sparkSession)
     arcs = _both_directions(edges).select("src", "dst").checkpoint(eager=True)
-    labels = arcs.groupBy(F.col("src").alias("node")).agg(F.least(F.min("dst"), F.first("src")).alias("label"))
-    labels = labels.checkpoint(eager=True)
+    labels = arcs.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_m")).select(
+        "node", F.least("_m", "node").alias("label")
+    ).checkpoint(eager=True)
+    rounds = 0
     while True:
         spread = arcs.join(labels, arcs["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
-        new = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label")).checkpoint(eager=True)
-        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old")).limit(1).count()
+        new = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
+        rounds += 1
+        new = new.checkpoint(eager=True) if rounds % CHECKPOINT_EVERY == 0 else new.cache()
+        changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old")).count()
+        labels.unpersist()
         labels = new
         if changed == 0:
             return labels
@@ -111,34 +120,43 @@ def product_copurchase_components(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-9) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8) -> DataFrame:
     """Weighted PageRank over an undirected weighted graph.
 
     Every edge is used in both directions; a node passes its score to its
-    neighbours in proportion to edge weights; teleport is uniform.  Iterates
-    until the largest relative change of a score falls below ``tol``.
+    neighbours in proportion to edge weights; teleport is uniform.  Power
+    iteration runs until the largest relative change of a score in one step
+    falls below ``tol``; the distance to the fixed point is then below
+    ``tol * damping / (1 - damping)``.  Steps are cached, convergence is
+    checked every few steps and those steps are checkpointed.
     """
     spark = edges.sparkSession
     checkpoint_root(spark)
     arcs = _both_directions(edges)
     out_w = arcs.groupBy("src").agg(F.sum("w").alias("_wsum"))
     shares = arcs.join(out_w, "src").select("src", "dst", (F.col("w") / F.col("_wsum")).alias("share")).checkpoint(eager=True)
-    nodes = out_w.select(F.col("src").alias("node"))
+    nodes = out_w.select(F.col("src").alias("node")).checkpoint(eager=True)
     n = nodes.count()
     if n == 0:
         return spark.createDataFrame([], "node string, score double")
-    ranks = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
-    while True:
+
+    def step(ranks: DataFrame) -> DataFrame:
         contrib = shares.join(ranks, shares["src"] == ranks["node"]).groupBy(F.col("dst").alias("node")).agg(
             F.sum(F.col("share") * F.col("score")).alias("_in")
         )
-        new = nodes.join(contrib, "node", "left").select(
+        return nodes.join(contrib, "node", "left").select(
             "node", (F.lit((1 - damping) / n) + F.lit(damping) * F.coalesce("_in", F.lit(0.0))).alias("score")
-        ).checkpoint(eager=True)
-        delta = new.join(ranks.withColumnRenamed("score", "_old"), "node").agg(
+        )
+
+    ranks = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
+    while True:
+        for _ in range(CHECKPOINT_EVERY - 1):
+            ranks = step(ranks)
+        prev = ranks.checkpoint(eager=True)
+        ranks = step(prev).checkpoint(eager=True)
+        delta = ranks.join(prev.withColumnRenamed("score", "_old"), "node").agg(
             F.max(F.abs(F.col("score") - F.col("_old")) / F.col("_old"))
         ).first()[0]
-        ranks = new
         if delta is None or delta < tol:
             return ranks
 
