@@ -24,7 +24,7 @@ from pyspark.sql.window import Window
 from tillhouse.functions import ascending_nulls_last, integer_part
 from tillhouse.operators.joins import join_small, null_safe_on
 from tillhouse.schema import STAR_SCHEMA
-from tillhouse.session import path_exists
+from tillhouse.session import checkpoint_root, path_exists
 
 
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
@@ -188,8 +188,10 @@ def new_facts(
     at: _dt.datetime | None = None,
 ) -> DataFrame:
     """Fact rows to append: candidates not yet stored, with new ids above
-    ``start_after`` increasing with invoice_date, and the load time."""
-    fresh = not_in_facts(fact_candidates(clean), facts)
+    ``start_after`` increasing with invoice_date, and the load time.  The
+    candidates are materialised once, since numbering reads them twice."""
+    checkpoint_root(clean.sparkSession)
+    fresh = not_in_facts(fact_candidates(clean), facts).checkpoint(eager=True)
     ided = assign_ids(fresh, start_after, "invoice_date", ["invoice_no", "stock_code", "customer_id", "_customer_text"])
     return ided.select(
         "transaction_id",
