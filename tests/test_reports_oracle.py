@@ -2,9 +2,9 @@
 
 import pytest
 from conftest import data_dir
-from oracle import assert_same
+from oracle import assert_same, rows_of_spark, rows_of_sql
 
-from tillhouse.plans import profiling, sales
+from tillhouse.plans import batch, cleaning, loading, profiling, sales
 
 CASES = {
     "raw_profile": (profiling.raw_profile, profiling.RAW_PROFILE_SQL),
@@ -42,3 +42,33 @@ def test_report_matches_reference_sql(spark, name, folder):
     fn, sql = CASES[name]
     root = data_dir(folder)
     assert_same(fn(spark, root), root, sql)
+
+
+MORE = {
+    "findings_report": (profiling.findings_report, profiling.FINDINGS_REPORT_SQL),
+    "relanded_file_diff": (profiling.relanded_file_diff, profiling.RELANDED_FILE_DIFF_SQL),
+    "unified_clean_lines": (cleaning.unified_clean_lines, cleaning.UNIFIED_CLEAN_LINES_SQL),
+    "reconcile_batch_counts": (batch.reconcile_batch_counts, batch.RECONCILE_BATCH_COUNTS_SQL),
+    "check_not_null_constraints": (loading.check_not_null_constraints, loading.CHECK_NOT_NULL_CONSTRAINTS_SQL),
+    "load_dim_products": (loading.load_dim_products, loading.LOAD_DIM_PRODUCTS_SQL),
+    "customer_country_history": (sales.customer_country_history, sales.CUSTOMER_COUNTRY_HISTORY_SQL),
+    "count_clean_rows": (batch.count_clean_rows, cleaning.COUNT_CLEAN_ROWS_SQL),
+    "clean_with_totals": (cleaning.clean_with_totals, cleaning.CLEAN_WITH_TOTALS_SQL),
+    "conform_columns": (cleaning.conform_feed_columns, cleaning.CONFORM_COLUMNS_SQL),
+}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_job_matches_reference_sql(spark, name, folder):
+    fn, sql = MORE[name]
+    root = data_dir(folder)
+    assert_same(fn(spark, root), root, sql)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_value_bounds_match_reference_sql(spark, folder):
+    root = data_dir(folder)
+    got = loading.check_value_bounds(spark, root).select("invoice_no", "stock_code", "customer_id", "column_name")
+    want = rows_of_sql(root, f"SELECT invoice_no, stock_code, customer_id, column_name FROM ({loading.CHECK_VALUE_BOUNDS_SQL})")
+    assert rows_of_spark(got) == want

@@ -208,3 +208,16 @@ per_date AS (SELECT DISTINCT dt, invoice_no, stock_code, customer_id FROM valid_
 r AS (SELECT dt, count(*) AS raw_rows FROM current_lines GROUP BY dt),
 c AS (SELECT dt, count(*) AS clean_rows FROM per_date GROUP BY dt)
 SELECT r.dt, raw_rows, coalesce(clean_rows, 0) AS clean_rows FROM r LEFT JOIN c USING (dt)"""
+
+CLEAN_LINES_BY_DATE_SQL = CLEAN_LINES_SQL.replace(
+    "PARTITION BY invoice_no, stock_code, customer_id\n", "PARTITION BY invoice_no, stock_code, customer_id, dt\n"
+)
+
+UNIFIED_CLEAN_LINES_SQL = "WITH " + CLEAN_LINES_SQL + """,
+reg AS (""" + CLEAN_WITH_TOTALS_SQL + """)
+SELECT 'landed' AS source, invoice_no, stock_code, quantity, invoice_date, TRY_CAST(unit_price AS DECIMAL(10, 2)) AS unit_price,
+       TRY_CAST(NULLIF(regexp_extract(trim(customer_id, ' '), '^([+-]?[0-9]+)([.][0-9]*)?$', 1), '') AS BIGINT) AS customer_id,
+       total_amount
+FROM clean_lines
+UNION ALL
+SELECT 'register', invoice_no, stock_code, quantity, invoice_date, unit_price, customer_id, total_amount FROM reg"""

@@ -15,7 +15,7 @@ from pyspark.sql.window import Window
 
 from tillhouse.functions import as_number, integer_part, parse_timestamp
 from tillhouse.operators.joins import join_small
-from tillhouse.plans.cleaning import CURRENT_LINES_SQL, clean_transactions, current_lines
+from tillhouse.plans.cleaning import CLEAN_LINES_SQL, CURRENT_LINES_SQL, clean_transactions, current_lines
 from tillhouse.schema import BATCH_COLUMNS, RAW_COLUMNS
 from tillhouse.sources import tables
 
@@ -66,8 +66,8 @@ def profile_by_batch_date(spark: SparkSession, root: str) -> DataFrame:
 def findings_report(spark: SparkSession, root: str) -> DataFrame:
     """Each defect count with its share of raw rows, plus the clean count.
 
-    pct is 100 x rows / total_rows, rounded half-up to two places from the
-    exact decimal quotient; null when there are no rows.
+    pct is 100 x rows / total_rows, rounded half-up to two places in exact
+    integer arithmetic; null when there are no rows.
     """
     profile = raw_profile(spark, root)
     counts = profile.unpivot([], PROFILE_METRICS, "metric", "rows")
@@ -76,15 +76,11 @@ def findings_report(spark: SparkSession, root: str) -> DataFrame:
     )
     report = counts.unionByName(clean)
     total = F.max(F.when(F.col("metric") == "total_rows", F.col("rows"))).over(Window.partitionBy())
+    half_up = F.expr("(rows * 20000 + _total) div (_total * 2)")
     return report.withColumn("_total", total).select(
         "metric",
         F.col("rows").cast("bigint").alias("rows"),
-        F.when(
-            F.col("_total") > 0,
-            F.round(F.col("rows").cast("decimal(20,0)") * 100 / F.col("_total").cast("decimal(20,0)"), 2),
-        )
-        .cast("double")
-        .alias("pct"),
+        F.when(F.col("_total") > 0, half_up / 100.0).alias("pct"),
     )
 
 
@@ -352,3 +348,33 @@ SELECT count(*) AS total_rows,
        count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM pos_lines)) AS duplicate_rows,
        count(*) FILTER (WHERE starts_with(InvoiceNo, 'C')) AS cancelled
 FROM pos_lines"""
+
+FINDINGS_REPORT_SQL = "WITH " + CLEAN_LINES_SQL + """,
+p AS (""" + RAW_PROFILE_SQL.split("WITH " + CURRENT_LINES_SQL, 1)[1] + """),
+m AS (
+  SELECT 'total_rows' AS metric, total_rows AS rows FROM p
+  UNION ALL SELECT 'negative_quantity', negative_quantity FROM p
+  UNION ALL SELECT 'missing_customer', missing_customer FROM p
+  UNION ALL SELECT 'duplicate_rows', duplicate_rows FROM p
+  UNION ALL SELECT 'distinct_countries', distinct_countries FROM p
+  UNION ALL SELECT 'negative_price', negative_price FROM p
+  UNION ALL SELECT 'clean_rows', (SELECT count(*) FROM clean_lines))
+SELECT metric, rows,
+       CASE WHEN t > 0 THEN ((rows * 20000 + t) // (2 * t)) / 100.0 END AS pct
+FROM m, (SELECT total_rows AS t FROM p)"""
+
+RELANDED_FILE_DIFF_SQL = """
+WITH land AS (SELECT DISTINCT dt, source_file, landed_at FROM invoice_lines),
+r AS (SELECT *, row_number() OVER (PARTITION BY dt, source_file ORDER BY landed_at DESC) AS rn FROM land),
+f AS (SELECT dt, source_file, max(landed_at) FILTER (WHERE rn = 1) AS latest, max(landed_at) FILTER (WHERE rn = 2) AS prev
+      FROM r GROUP BY dt, source_file HAVING max(landed_at) FILTER (WHERE rn = 2) IS NOT NULL),
+v AS (SELECT l.dt, l.source_file, invoice, stock_code, description, quantity, invoice_date, price, customer_id, country,
+             count(*) FILTER (WHERE l.landed_at = f.latest) AS nl, count(*) FILTER (WHERE l.landed_at = f.prev) AS np
+      FROM invoice_lines l JOIN f ON l.dt = f.dt AND l.source_file = f.source_file
+      WHERE l.landed_at = f.latest OR l.landed_at = f.prev
+      GROUP BY l.dt, l.source_file, invoice, stock_code, description, quantity, invoice_date, price, customer_id, country)
+SELECT f.dt, f.source_file, f.prev AS previous_landed_at, f.latest AS latest_landed_at,
+       coalesce(sum(np), 0) AS previous_rows, coalesce(sum(nl), 0) AS latest_rows,
+       coalesce(sum(greatest(nl - np, 0)), 0) AS added, coalesce(sum(greatest(np - nl, 0)), 0) AS removed
+FROM f LEFT JOIN v ON f.dt = v.dt AND f.source_file = v.source_file
+GROUP BY f.dt, f.source_file, f.prev, f.latest"""

@@ -258,8 +258,9 @@ def product_price_history(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_country_history(spark: SparkSession, root: str) -> DataFrame:
     """A versioned history (valid_from, valid_to) of each customer's country,
-    starting from the stored dimension and opening a version at the first
-    sale seen in each new country."""
+    starting from the stored dimension row as version 1 and opening a version
+    at the first sale seen in each new country (sales walked by time, ties
+    by country)."""
     df = _customer_lines(clean_transactions(spark, root)).where(F.col("country").isNotNull())
     sales = df.groupBy(F.col("customer").alias("customer_id"), F.col("invoice_date").alias("at"), "country").agg(
         F.lit(1).alias("_src")
@@ -268,11 +269,11 @@ def customer_country_history(spark: SparkSession, root: str) -> DataFrame:
         "customer_id", F.col("created_at").alias("at"), "country", F.lit(0).alias("_src")
     )
     events = sales.unionByName(stored)
-    w = Window.partitionBy("customer_id").orderBy("at", "_src", "country")
+    w = Window.partitionBy("customer_id").orderBy("_src", "at", "country")
     starts = events.withColumn("_prev", F.lag("country").over(w)).where(
         F.col("_prev").isNull() | (F.col("_prev") != F.col("country"))
     )
-    w2 = Window.partitionBy("customer_id").orderBy("at", "_src", "country")
+    w2 = Window.partitionBy("customer_id").orderBy("_src", "at", "country")
     nxt = F.lead("at").over(w2)
     return starts.select(
         "customer_id",
@@ -592,3 +593,15 @@ p AS (SELECT stock_code, run, min(unit_price) AS unit_price, min(invoice_date) A
       FROM r GROUP BY 1, 2)
 SELECT stock_code, unit_price, valid_from, lead(valid_from) OVER (PARTITION BY stock_code ORDER BY run) AS valid_to, lines
 FROM p"""
+
+CUSTOMER_COUNTRY_HISTORY_SQL = "WITH " + CLEAN_LINES_SQL + f"""
+, e AS (SELECT DISTINCT {_CUSTOMER} AS customer_id, invoice_date AS ts, country, 1 AS src
+        FROM clean_lines WHERE invoice_date IS NOT NULL AND country IS NOT NULL
+          AND {_CUSTOMER} IS NOT NULL
+        UNION ALL SELECT customer_id, created_at, country, 0 FROM dim_customers),
+s AS (SELECT *, lag(country) OVER (PARTITION BY customer_id ORDER BY src, ts, country) AS prev FROM e),
+v AS (SELECT * FROM s WHERE prev IS NULL OR prev <> country)
+SELECT customer_id, country, ts AS valid_from,
+       lead(ts) OVER (PARTITION BY customer_id ORDER BY src, ts, country) AS valid_to,
+       lead(ts) OVER (PARTITION BY customer_id ORDER BY src, ts, country) IS NULL AS is_current
+FROM v"""
