@@ -88,7 +88,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its component.
 
     Each round replaces a node's label by the smallest label among itself
-    and its neighbours; it stops when no label changes.  Rounds are cached
+    and its neighbours, then jumps to the label of that label (pointer
+    jumping), which shortens long chains; it stops when no label changes.  Rounds are cached
     and every tenth is checkpointed, so the plan stays short and a lost
     executor recomputes at most ten rounds.
     """
@@ -101,6 +102,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         spread = arcs.join(labels, arcs["src"] == labels["node"]).select(F.col("dst").alias("node"), "label")
         new = labels.unionByName(spread).groupBy("node").agg(F.min("label").alias("label"))
+        hop = new.select(F.col("node").alias("_n"), F.col("label").alias("_l"))
+        new = new.join(hop, new["label"] == hop["_n"], "left").select(
+            "node", F.least(F.col("label"), F.coalesce("_l", F.col("label"))).alias("label")
+        )
         rounds += 1
         new = new.checkpoint(eager=True) if rounds % CHECKPOINT_EVERY == 0 else new.cache()
         changed = new.join(labels.withColumnRenamed("label", "_old"), "node").where(F.col("label") != F.col("_old")).count()
@@ -120,7 +125,10 @@ def product_copurchase_components(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8) -> DataFrame:
+PAGERANK_STEPS_PER_CHECK = 20
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-6) -> DataFrame:
     """Weighted PageRank over an undirected weighted graph.
 
     Every edge is used in both directions; a node passes its score to its
@@ -150,7 +158,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-8) -> Data
 
     ranks = nodes.select("node", F.lit(1.0 / n).alias("score")).checkpoint(eager=True)
     while True:
-        for _ in range(CHECKPOINT_EVERY - 1):
+        for _ in range(PAGERANK_STEPS_PER_CHECK - 1):
             ranks = step(ranks)
         prev = ranks.checkpoint(eager=True)
         ranks = step(prev).checkpoint(eager=True)
