@@ -59,3 +59,21 @@ def test_processed_date_overwrite_and_empty_date(spark, scratch):
     assert processed_zone.write_date(a.limit(0), root, "2026-01-02") == 0
     rows = processed_zone.read_all(spark, root).collect()
     assert [(r["invoice_no"], r["dt"]) for r in rows] == [("1", "2026-01-01")]
+
+
+def test_cleaning_job_through_the_zones_matches_the_query(spark, scratch):
+    from conftest import data_dir
+
+    from tillhouse.plans import batch, cleaning
+    from tillhouse.sources import tables
+
+    root = data_dir("0.001")
+    raw, processed = f"{scratch}/raw", f"{scratch}/processed"
+    raw_zone.land_raw(tables.invoice_lines(spark, root), raw)
+    written = batch.clean_all_dates(spark, raw, processed)
+    back = processed_zone.read_all(spark, processed)
+    want = cleaning.clean_transactions(spark, root)
+    assert written == back.count() == want.count()
+    assert back.exceptAll(want).count() == 0
+    files = [f for f in back.inputFiles() if f.endswith(".parquet")]
+    assert files and all(".snappy." in f for f in files)
