@@ -24,6 +24,7 @@ from tillhouse.functions import (
     round_price,
 )
 from tillhouse.operators.joins import join_small, null_safe_on
+from tillhouse.operators.runs import number_runs
 from tillhouse.plans.cleaning import CLEAN_LINES_SQL, CURRENT_LINES_SQL, TYPED_LINES_SQL, clean_transactions, current_lines
 from tillhouse.sources import tables
 
@@ -234,53 +235,56 @@ def new_vs_returning_customers(spark: SparkSession, root: str) -> DataFrame:
     return per.withColumn("returning_customers", F.col("customers") - F.col("new_customers"))
 
 
+def _next_start(starts: DataFrame, group: str, at: str) -> DataFrame:
+    """For numbered run starts, the ``at`` of the next run of the same group,
+    found by joining run n with run n + 1 (an equi-join on a unique number)."""
+    nxt = starts.select(F.col("_run").alias("_prev_run"), F.col(group).alias("_g"), F.col(at).alias("_next_at"))
+    joined = starts.join(nxt, (starts["_run"] + 1 == nxt["_prev_run"]) & (starts[group] == nxt["_g"]), "left")
+    return joined.drop("_prev_run", "_g")
+
+
 def product_price_history(spark: SparkSession, root: str) -> DataFrame:
     """Periods over which each product sold at one unit price.
 
     Lines at the same product, time and price are merged first; runs of equal
-    price are then found with a window over each product's remaining rows.
+    price along each product's (time, price) order are then numbered with a
+    range-partitioned scan, so a product with a huge history is spread over
+    many tasks, and each period's end is the start of the next run.
     """
     clean = clean_transactions(spark, root).where(F.col("invoice_date").isNotNull() & F.col("stock_code").isNotNull())
     points = clean.groupBy("stock_code", "invoice_date", "unit_price").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("stock_code").orderBy("invoice_date", "unit_price")
-    starts = points.withColumn("_prev", F.lag("unit_price").over(w)).withColumn(
-        "_start", F.col("_prev").isNull() | (F.col("_prev") != F.col("unit_price"))
-    )
-    runs = starts.withColumn("_run", F.sum(F.col("_start").cast("int")).over(w.rowsBetween(Window.unboundedPreceding, 0)))
-    periods = runs.groupBy("stock_code", "_run").agg(
-        F.first("unit_price").alias("unit_price"),
+    numbered = number_runs(points, ["stock_code"], ["invoice_date", "unit_price"], "unit_price")
+    periods = numbered.groupBy("stock_code", "_run").agg(
+        F.min("unit_price").alias("unit_price"),
         F.min("invoice_date").alias("valid_from"),
         F.sum("n").cast("bigint").alias("lines"),
     )
-    nxt = F.lead("valid_from").over(Window.partitionBy("stock_code").orderBy("_run"))
-    return periods.select("stock_code", "unit_price", "valid_from", nxt.alias("valid_to"), "lines")
+    linked = _next_start(periods, "stock_code", "valid_from")
+    return linked.select("stock_code", "unit_price", "valid_from", F.col("_next_at").alias("valid_to"), "lines")
 
 
 def customer_country_history(spark: SparkSession, root: str) -> DataFrame:
     """A versioned history (valid_from, valid_to) of each customer's country,
     starting from the stored dimension row as version 1 and opening a version
     at the first sale seen in each new country (sales walked by time, ties
-    by country)."""
+    by country).  Versions are runs of equal country, numbered with a
+    range-partitioned scan, so no customer becomes a single task."""
     df = _customer_lines(clean_transactions(spark, root)).where(F.col("country").isNotNull())
-    sales = df.groupBy(F.col("customer").alias("customer_id"), F.col("invoice_date").alias("at"), "country").agg(
-        F.lit(1).alias("_src")
-    )
+    sales = df.select(F.col("customer").alias("customer_id"), F.col("invoice_date").alias("at"), "country").distinct()
+    sales = sales.withColumn("_src", F.lit(1))
     stored = tables.dim_customers(spark, root).select(
         "customer_id", F.col("created_at").alias("at"), "country", F.lit(0).alias("_src")
     )
     events = sales.unionByName(stored)
-    w = Window.partitionBy("customer_id").orderBy("_src", "at", "country")
-    starts = events.withColumn("_prev", F.lag("country").over(w)).where(
-        F.col("_prev").isNull() | (F.col("_prev") != F.col("country"))
-    )
-    w2 = Window.partitionBy("customer_id").orderBy("_src", "at", "country")
-    nxt = F.lead("at").over(w2)
-    return starts.select(
+    numbered = number_runs(events, ["customer_id"], ["_src", "at", "country"], "country")
+    starts = numbered.where(F.col("_start"))
+    linked = _next_start(starts, "customer_id", "at")
+    return linked.select(
         "customer_id",
         "country",
         F.col("at").alias("valid_from"),
-        nxt.alias("valid_to"),
-        nxt.isNull().alias("is_current"),
+        F.col("_next_at").alias("valid_to"),
+        F.col("_next_at").isNull().alias("is_current"),
     )
 
 
