@@ -35,10 +35,14 @@ def basket_items(clean: DataFrame) -> DataFrame:
 def frequent_pairs(clean: DataFrame, min_share: float = MIN_SHARE, min_baskets: int = MIN_BASKETS) -> DataFrame:
     """Product pairs a < b bought together in at least ``min_share`` of all
     baskets and at least ``min_baskets`` baskets, with support, confidence
-    in both directions and lift."""
-    n = clean.select("invoice_no").distinct().count()
+    in both directions and lift.  The distinct (invoice, product) table is
+    materialised once; the basket count, the product counts and the pairs
+    all read it."""
+    checkpoint_root(clean.sparkSession)
+    pairs_seen = clean.select("invoice_no", "stock_code").distinct().checkpoint(eager=True)
+    n = pairs_seen.select("invoice_no").distinct().count()
     threshold = max(min_baskets, math.ceil(Fraction(str(min_share)) * n))
-    items = basket_items(clean)
+    items = pairs_seen.where(F.col("stock_code").isNotNull())
     item_counts = items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("baskets"))
     frequent = item_counts.where(F.col("baskets") >= threshold)
     kept = join_small(items, frequent.select("stock_code"), ["stock_code"], "left_semi")

@@ -26,6 +26,7 @@ from tillhouse.functions import (
 from tillhouse.operators.joins import join_small, null_safe_on
 from tillhouse.operators.runs import number_runs
 from tillhouse.plans.cleaning import CLEAN_LINES_SQL, CURRENT_LINES_SQL, TYPED_LINES_SQL, clean_transactions, current_lines
+from tillhouse.session import checkpoint_root
 from tillhouse.sources import tables
 
 MONEY = "decimal(22,2)"
@@ -109,14 +110,16 @@ def top_products_by_revenue(spark: SparkSession, root: str, n: int = 10) -> Data
 
 def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
     """Recency (days before the last sale in the data), frequency and
-    monetary value per customer."""
+    monetary value per customer.  The per-customer table is materialised
+    once, and the last sale is read from it."""
     df = _customer_lines(clean_transactions(spark, root))
+    checkpoint_root(spark)
     per_customer = df.groupBy(F.col("customer").alias("customer_id")).agg(
         F.max("invoice_date").alias("last_purchase"),
         F.count_distinct("invoice_no").alias("frequency"),
         F.sum("total_amount").cast(MONEY).alias("monetary"),
-    )
-    as_of = _scalar(df.agg(F.max("invoice_date")))
+    ).checkpoint(eager=True)
+    as_of = _scalar(per_customer.agg(F.max("last_purchase")))
     return per_customer.select(
         "customer_id",
         "last_purchase",
