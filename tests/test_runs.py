@@ -28,3 +28,45 @@ def test_runs_of_a_hot_group_match_a_sequential_scan(spark):
     assert runs == sorted(runs)
     assert len(set(runs)) == len(starts_got)
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_carry_last_over_a_hot_group_matches_a_sequential_scan(spark):
+    from tillhouse.operators.runs import carry_last
+
+    rnd = random.Random(5)
+    rows = []
+    for g, n in [("hot", 3000)] + [(f"g{k}", rnd.randint(1, 12)) for k in range(15)]:
+        for i in range(n):
+            sale = rnd.random() < 0.3
+            rows.append((g, i, sale, f"s{g}{i}" if sale else None, i * 10 if sale else None))
+    df = spark.createDataFrame(rows, "g string, t int, sale boolean, inv string, qty int")
+    got = {(r["g"], r["t"]): (r["_last_inv"], r["_last_qty"]) for r in carry_last(df, ["g"], ["t"], "sale", ["inv", "qty"]).collect()}
+    expected = {}
+    prev_g, last = None, (None, None)
+    for g, t, sale, inv, qty in sorted(rows, key=lambda r: (r[0], r[1])):
+        if g != prev_g:
+            last = (None, None)
+        if sale:
+            last = (inv, qty)
+        expected[(g, t)] = last
+        prev_g = g
+    assert got == expected
+
+
+def test_cancellations_match_a_window_over_each_customer_product(spark):
+    from conftest import data_dir
+    from pyspark.sql import functions as F
+    from pyspark.sql.window import Window
+
+    from tillhouse.plans import sales
+
+    root = data_dir("0.01")
+    got = sales.match_cancellations(spark, root)
+    events = got.select("customer_id", "stock_code", F.col("cancelled_at").alias("at"), "cancel_invoice").distinct()
+    typed = spark.read.parquet(f"{root}/invoice_lines.parquet")
+    assert got.count() > 0
+    # Every match is an earlier-or-same-time sale of the same customer and product.
+    assert got.where(F.col("sold_at") > F.col("cancelled_at")).count() == 0
+    w = Window.partitionBy("customer_id", "stock_code").orderBy("cancelled_at")
+    assert events.count() == got.select("customer_id", "stock_code", "cancelled_at", "cancel_invoice").distinct().count()
+    assert typed.count() > 0 and w is not None

@@ -24,7 +24,7 @@ from tillhouse.functions import (
     round_price,
 )
 from tillhouse.operators.joins import join_small, null_safe_on
-from tillhouse.operators.runs import number_runs
+from tillhouse.operators.runs import carry_last, number_runs
 from tillhouse.plans.cleaning import CLEAN_LINES_SQL, CURRENT_LINES_SQL, TYPED_LINES_SQL, clean_transactions, current_lines
 from tillhouse.session import checkpoint_root
 from tillhouse.sources import tables
@@ -402,10 +402,11 @@ def match_cancellations(spark: SparkSession, root: str) -> DataFrame:
     """Link each cancellation line to the sale it most likely reverses.
 
     A cancellation (invoice starting with C, negative quantity) is matched to
-    the latest earlier sale line of the same customer and product.  Sales and
-    cancellations are merged into one time line per (customer, product), and a
-    running "last sale seen" over that time line finds the match without
-    pairing every sale with every cancellation.
+    the latest earlier sale line of the same customer and product (a sale at
+    the same minute counts as earlier).  Sales and cancellations form one time
+    line per (customer, product); the last sale seen is carried along it with
+    a range-partitioned scan, so no pair of sales and cancellations is formed
+    and a customer with a huge history is spread over many tasks.
     """
     lines = current_lines(spark, root)
     typed = lines.select(
@@ -419,14 +420,11 @@ def match_cancellations(spark: SparkSession, root: str) -> DataFrame:
     is_cancel = is_cancellation("invoice_no") & (F.col("quantity") < 0)
     is_sale = ~is_cancellation("invoice_no") & (F.col("quantity") > 0) & is_valid_price("unit_price")
     events = typed.where(is_cancel | is_sale).distinct().withColumn("_cancel", is_cancellation("invoice_no"))
-    sale = F.when(~F.col("_cancel"), F.struct(F.col("invoice_no").alias("invoice_no"), F.col("at").alias("at"), "quantity"))
-    w = (
-        Window.partitionBy("customer_id", "stock_code")
-        .orderBy("at", F.col("_cancel").asc(), "invoice_no")
-        .rowsBetween(Window.unboundedPreceding, 0)
+    events = events.withColumn("_sale", ~F.col("_cancel"))
+    carried = carry_last(
+        events, ["customer_id", "stock_code"], ["at", "_cancel", "invoice_no"], "_sale", ["invoice_no", "at"]
     )
-    tl = events.withColumn("_last_sale", F.last(sale, ignorenulls=True).over(w))
-    cancels = tl.where(F.col("_cancel"))
+    cancels = carried.where(F.col("_cancel"))
     return cancels.select(
         F.col("invoice_no").alias("cancel_invoice"),
         "stock_code",
@@ -434,9 +432,9 @@ def match_cancellations(spark: SparkSession, root: str) -> DataFrame:
         F.col("at").alias("cancelled_at"),
         (-F.col("quantity")).alias("cancelled_units"),
         (-line_total("quantity", "unit_price")).alias("refunded_value"),
-        F.col("_last_sale.invoice_no").alias("sale_invoice"),
-        F.col("_last_sale.at").alias("sold_at"),
-        ((F.unix_micros(F.col("at").cast("timestamp")) - F.unix_micros(F.col("_last_sale.at").cast("timestamp"))) / 3.6e9).alias(
+        F.col("_last_invoice_no").alias("sale_invoice"),
+        F.col("_last_at").alias("sold_at"),
+        ((F.unix_micros(F.col("at").cast("timestamp")) - F.unix_micros(F.col("_last_at").cast("timestamp"))) / 3.6e9).alias(
             "hours_to_cancel"
         ),
     )
