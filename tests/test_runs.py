@@ -58,15 +58,27 @@ def test_cancellations_match_a_window_over_each_customer_product(spark):
     from pyspark.sql import functions as F
     from pyspark.sql.window import Window
 
-    from tillhouse.plans import sales
+    from tillhouse.functions import integer_part, is_valid_price, parse_timestamp, round_price
+    from tillhouse.plans import cleaning, sales
 
     root = data_dir("0.01")
     got = sales.match_cancellations(spark, root)
-    events = got.select("customer_id", "stock_code", F.col("cancelled_at").alias("at"), "cancel_invoice").distinct()
-    typed = spark.read.parquet(f"{root}/invoice_lines.parquet")
-    assert got.count() > 0
-    # Every match is an earlier-or-same-time sale of the same customer and product.
-    assert got.where(F.col("sold_at") > F.col("cancelled_at")).count() == 0
-    w = Window.partitionBy("customer_id", "stock_code").orderBy("cancelled_at")
-    assert events.count() == got.select("customer_id", "stock_code", "cancelled_at", "cancel_invoice").distinct().count()
-    assert typed.count() > 0 and w is not None
+    typed = cleaning.current_lines(spark, root).select(
+        F.col("invoice").alias("invoice_no"), "stock_code", integer_part("customer_id", "bigint").alias("customer_id"),
+        integer_part("quantity").alias("quantity"), parse_timestamp("invoice_date").alias("at"),
+        round_price("price").alias("unit_price"),
+    ).where(F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull() & F.col("at").isNotNull())
+    cancel = F.col("invoice_no").startswith("C") & (F.col("quantity") < 0)
+    sale = ~F.col("invoice_no").startswith("C") & (F.col("quantity") > 0) & is_valid_price("unit_price")
+    events = typed.where(cancel | sale).distinct().withColumn("_cancel", F.col("invoice_no").startswith("C"))
+    w = Window.partitionBy("customer_id", "stock_code").orderBy("at", "_cancel", "invoice_no").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    last = F.last(F.when(~F.col("_cancel"), F.col("invoice_no")), ignorenulls=True).over(w)
+    want = events.withColumn("sale_invoice", last).where("_cancel").select(
+        F.col("invoice_no").alias("cancel_invoice"), "stock_code", "customer_id", F.col("at").alias("cancelled_at"),
+        (-F.col("quantity")).alias("cancelled_units"), "sale_invoice",
+    )
+    mine = got.select("cancel_invoice", "stock_code", "customer_id", "cancelled_at", "cancelled_units", "sale_invoice")
+    assert mine.count() == want.count() > 0
+    assert mine.exceptAll(want).count() == 0
