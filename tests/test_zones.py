@@ -77,3 +77,26 @@ def test_cleaning_job_through_the_zones_matches_the_query(spark, scratch):
     assert back.exceptAll(want).count() == 0
     files = [f for f in back.inputFiles() if f.endswith(".parquet")]
     assert files and all(".snappy." in f for f in files)
+
+
+def test_inferred_csv_read_types_columns(spark, scratch):
+    path = f"{scratch}/inferred.csv"
+    with open(path, "w", encoding="iso-8859-1") as f:
+        f.write("Invoice,Quantity,Price,Customer ID\n1001,4,1.25,501\n1002,NA,2.50,NA\n1003,6,3,502\n")
+    df = raw_zone.read_csv_inferred(spark, path)
+    types = dict(df.dtypes)
+    assert types["Quantity"] == "int" and types["Price"] == "double" and types["Customer ID"] == "int"
+    assert df.where("Quantity IS NULL").count() == 1
+
+
+def test_star_tables_created_once_and_empty(spark, scratch):
+    from tillhouse.operators.warehouse import Warehouse
+    from tillhouse.schema import STAR_SCHEMA
+
+    wh = Warehouse(spark, f"{scratch}/wh")
+    wh.create_star_tables()
+    wh.create_star_tables()
+    for name, schema in STAR_SCHEMA.items():
+        t = wh.table(name)
+        assert t.count() == 0
+        assert [f.name for f in t.schema.fields] == [f.name for f in schema.fields]

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tillhouse.functions import (
-    ascending_nulls_last,
     integer_part,
     is_cancellation,
     is_valid_price,
