@@ -49,7 +49,7 @@ def test_daily_run_twice_appends_nothing(spark, scratch):
 
 def test_dates_together_equal_dates_one_by_one(spark, scratch):
     root = data_dir("0.01")
-    dates = _pending_dates(spark, root, 4)
+    dates = _pending_dates(spark, root, 8)
     lines = tables.invoice_lines(spark, root)
     together = batch.run_dates(
         spark, lines, dates, batch.Zones.under(f"{scratch}/a"), stored_warehouse(spark, root, f"{scratch}/a/wh")

@@ -88,6 +88,33 @@ def _latest_first(ts: Column) -> list[Column]:
     return [ts.isNull(), -F.unix_micros(ts.cast("timestamp"))]
 
 
+def pick_customer_country(lines: DataFrame, by: list[str]) -> DataFrame:
+    """Per ``by`` group of lines (with the 32-bit ``customer_id``), the
+    country of the latest line (nulls last, ties to the smallest country)."""
+    order = F.struct(*_latest_first(F.col("invoice_date")), F.col("country").isNull(), F.col("country"))
+    best = lines.groupBy(*by).agg(F.min(F.struct(order.alias("o"), F.col("country").alias("country"))).alias("_b"))
+    return best.select(*by, F.col("_b.country").alias("country"))
+
+
+def pick_product(lines: DataFrame, by: list[str]) -> DataFrame:
+    """Per ``by`` group of lines, description and price of the latest line
+    (nulls last, ties to the smallest price, then the smallest description),
+    with the price as decimal(10,2) (null when it does not fit)."""
+    order = F.struct(*_latest_first(F.col("invoice_date")), ascending_nulls_last("unit_price", "description"))
+    best = lines.groupBy(*by).agg(
+        F.min(F.struct(order.alias("o"), F.struct("description", "unit_price").alias("p"))).alias("_b")
+    )
+    return best.select(
+        *by,
+        F.col("_b.p.description").alias("description"),
+        F.col("_b.p.unit_price").try_cast("decimal(10,2)").alias("unit_price"),
+    )
+
+
+def storable_product(max_code_length: int = 50) -> Column:
+    return (F.length("stock_code") <= max_code_length) & F.col("unit_price").isNotNull()
+
+
 def new_customers(clean: DataFrame, stored: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
     """Customers of the clean lines not yet in the dimension.
 
@@ -99,9 +126,7 @@ def new_customers(clean: DataFrame, stored: DataFrame, at: _dt.datetime | None =
     lines = clean.select(
         integer_part("customer_id", "int").alias("customer_id"), "invoice_date", "country"
     ).where(F.col("customer_id").isNotNull())
-    order = F.struct(*_latest_first(F.col("invoice_date")), F.col("country").isNull(), F.col("country"))
-    best = lines.groupBy("customer_id").agg(F.min(F.struct(order.alias("o"), F.col("country").alias("country"))).alias("_b"))
-    picked = best.select("customer_id", F.col("_b.country").alias("country")).where(F.col("country").isNotNull())
+    picked = pick_customer_country(lines, ["customer_id"]).where(F.col("country").isNotNull())
     keys = stored.select(F.col("customer_id").cast("int").alias("customer_id"))
     fresh = join_small(picked, keys, ["customer_id"], "left_anti")
     return fresh.select("customer_id", "country", load_time(at).alias("created_at"))
@@ -113,15 +138,7 @@ def new_products(clean: DataFrame, stored: DataFrame, max_code_length: int = 50)
     smallest description).  Codes too long for the key column, and prices too
     large for decimal(10,2), are left for the bounds report."""
     lines = clean.select("stock_code", "invoice_date", "unit_price", "description").where(F.col("stock_code").isNotNull())
-    order = F.struct(*_latest_first(F.col("invoice_date")), ascending_nulls_last("unit_price", "description"))
-    best = lines.groupBy("stock_code").agg(
-        F.min(F.struct(order.alias("o"), F.struct("description", "unit_price").alias("p"))).alias("_b")
-    )
-    picked = best.select(
-        "stock_code",
-        F.col("_b.p.description").alias("description"),
-        F.col("_b.p.unit_price").try_cast("decimal(10,2)").alias("unit_price"),
-    ).where((F.length("stock_code") <= max_code_length) & F.col("unit_price").isNotNull())
+    picked = pick_product(lines, ["stock_code"]).where(storable_product(max_code_length))
     keys = stored.select("stock_code")
     return join_small(picked, keys, ["stock_code"], "left_anti")
 
