@@ -109,3 +109,37 @@ def test_not_null_report_lists_all_six(spark):
     assert got[("fact_sales", "invoice_date")] == 1 and got[("dim_customers", "country")] == 1
     assert got[("dim_products", "unit_price")] == 1 and got[("fact_sales", "invoice_no")] == 0
     assert offending.count() == 3
+
+
+def test_unstorable_new_customer_is_counted_until_stored(spark, scratch):
+    from tillhouse.operators.warehouse import Warehouse
+
+    cols = ", ".join(f"{c} string" for c in ["invoice", "stock_code", "description", "quantity", "invoice_date", "price",
+                                              "customer_id", "country", "dt", "source_file"]) + ", landed_at timestamp_ntz"
+    at = dt.datetime(2026, 3, 2, 2, 0)
+    rows = [
+        ("1", "A", "mug", "2", "3/1/2026 9:00", "1.50", "900", None, "2026-03-02", "f1.csv", at),
+        ("2", "B", "tin", "1", "3/1/2026 9:10", "200000000", "901", "Spain", "2026-03-02", "f1.csv", at),
+        ("3", "A", "mug", "1", "3/2/2026 10:00", "1.50", "900", "France", "2026-03-03", "f2.csv", at + dt.timedelta(days=1)),
+        ("4", "B", "tin", "1", "3/2/2026 10:05", "2.00", "901", "Spain", "2026-03-03", "f2.csv", at + dt.timedelta(days=1)),
+    ]
+    lines = spark.createDataFrame(rows, cols)
+    dates = ["2026-03-02", "2026-03-03"]
+
+    def fresh(name):
+        wh = Warehouse(spark, f"{scratch}/{name}/wh")
+        wh.create_star_tables()
+        return wh, batch.Zones.under(f"{scratch}/{name}")
+
+    wh, zones = fresh("together")
+    together = [tuple(r) for r in batch.run_dates(spark, lines, dates, zones, wh).orderBy("dt").collect()]
+    wh2, zones2 = fresh("apart")
+    apart = [tuple(batch.daily_run(spark, lines, d, zones2, wh2).collect()[0]) for d in dates]
+    assert together == apart
+    by_date = {r[0]: r for r in together}
+    assert by_date["2026-03-02"][5] == 2 and by_date["2026-03-03"][5] == 1
+    assert by_date["2026-03-02"][6] == 2 and by_date["2026-03-03"][6] == 1
+    customers = {(r["customer_id"], r["country"]) for r in wh.table("dim_customers").collect()}
+    assert customers == {(900, "FRANCE"), (901, "SPAIN")}
+    products = {(r["stock_code"], str(r["unit_price"])) for r in wh.table("dim_products").collect()}
+    assert products == {("A", "1.50"), ("B", "2.00")}
