@@ -1,7 +1,5 @@
 """Plan shape of the cleaning job, and properties of deduplication."""
 
-import random
-
 from conftest import data_dir
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -41,6 +39,10 @@ def test_scan_of_one_date_lists_only_that_folder(spark, scratch):
     assert one.count() == 1
 
 
+def _sorted(rows):
+    return sorted((tuple(r) for r in rows), key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
 INVOICES = st.sampled_from(["1", "2", "C3", None])
 CODES = st.sampled_from(["A", "B", None])
 CUSTOMERS = st.sampled_from(["7", "7.0", "8", None])
@@ -58,12 +60,12 @@ SCHEMA = ", ".join(f"{c} string" for c in ["invoice_no", "stock_code", "descript
 def test_dedup_unique_idempotent_and_order_free(spark, lines, rnd):
     df = spark.createDataFrame(lines, SCHEMA)
     clean = clean_lines(df)
-    got = sorted(tuple(r) for r in clean.collect())
+    got = _sorted(clean.collect())
     keys = [(r[0], r[1], r[6]) for r in got]
     assert len(keys) == len(set(keys))
     again = deduplicate(clean)
-    assert sorted(tuple(r) for r in again.collect()) == got
+    assert _sorted(again.collect()) == got
     shuffled = list(lines)
     rnd.shuffle(shuffled)
     other = clean_lines(spark.createDataFrame(shuffled, SCHEMA).repartition(3))
-    assert sorted(tuple(r) for r in other.collect()) == got
+    assert _sorted(other.collect()) == got
