@@ -35,25 +35,28 @@ def _is_local(spark: SparkSession) -> bool:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
-    It is read from ``spark.checkpoint.dir``.  Only a local-mode session
-    without that setting gets a fresh folder of its own, since on a cluster a
-    folder local to the driver is invisible to the executors.
+    It is read from ``spark.checkpoint.dir`` (or the checkpoint folder the
+    SparkContext already has).  Only a local-mode session with neither gets a
+    fresh folder of its own, since on a cluster a folder local to the driver
+    is invisible to the executors.  Session settings are not changed.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        root = configured
-    else:
-        if not _is_local(spark):
-            raise RuntimeError(
-                "set spark.checkpoint.dir to a folder on a shared file system; "
-                "jobs write intermediate tables and streaming progress there"
-            )
-        root = tempfile.mkdtemp(prefix="tillhouse-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(configured)
+        return configured
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not _is_local(spark):
+        raise RuntimeError(
+            "set spark.checkpoint.dir to a folder on a shared file system; "
+            "jobs write intermediate tables and streaming progress there"
+        )
+    root = tempfile.mkdtemp(prefix="tillhouse-checkpoints-")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir() or root
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
