@@ -105,3 +105,15 @@ def test_edge_export_profile(spark, scratch):
     row = profile_lines(_edge_lines(spark, scratch)).collect()[0]
     assert (row["total_rows"], row["negative_quantity"], row["missing_customer"], row["duplicate_rows"],
             row["distinct_countries"], row["negative_price"]) == (16, 1, 1, 1, 5, 1)
+
+
+def test_single_metrics_equal_the_profile(spark, scratch):
+    from tillhouse.plans import profiling
+
+    lines = _edge_lines(spark, scratch)
+    row = profiling.profile_lines(lines).collect()[0]
+    singles = [profiling.count_rows, profiling.count_returns, profiling.count_missing_customer,
+               profiling.count_duplicate_rows, profiling.count_distinct_countries, profiling.count_negative_price]
+    for fn in singles:
+        (name, value), = fn(lines).collect()[0].asDict().items()
+        assert value == row[name]

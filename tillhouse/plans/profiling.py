@@ -53,6 +53,37 @@ def profile_lines(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
     )
 
 
+def count_rows(lines: DataFrame) -> DataFrame:
+    """Total lines."""
+    return lines.agg(F.count(F.lit(1)).alias("total_rows"))
+
+
+def count_returns(lines: DataFrame) -> DataFrame:
+    """Lines whose quantity, read as a number, is below zero."""
+    return lines.agg(F.count_if(as_number("quantity") < 0).alias("negative_quantity"))
+
+
+def count_missing_customer(lines: DataFrame) -> DataFrame:
+    """Lines without a customer (guest checkouts)."""
+    return lines.agg(F.count_if(F.col("customer_id").isNull()).alias("missing_customer"))
+
+
+def count_duplicate_rows(lines: DataFrame) -> DataFrame:
+    """Copies beyond the first of identical CSV values, nulls equal."""
+    groups = lines.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    return groups.agg(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"))
+
+
+def count_distinct_countries(lines: DataFrame) -> DataFrame:
+    """Distinct non-null raw country texts."""
+    return lines.agg(F.count_distinct("country").alias("distinct_countries"))
+
+
+def count_negative_price(lines: DataFrame) -> DataFrame:
+    """Lines whose price, read as a number, is below zero."""
+    return lines.agg(F.count_if(as_number("price") < 0).alias("negative_price"))
+
+
 def raw_profile(spark: SparkSession, root: str) -> DataFrame:
     """One-row profile of the current raw lines."""
     return profile_lines(current_lines(spark, root))
