@@ -117,3 +117,15 @@ def test_single_metrics_equal_the_profile(spark, scratch):
     for fn in singles:
         (name, value), = fn(lines).collect()[0].asDict().items()
         assert value == row[name]
+
+
+def test_type_inference_with_missing_tokens(spark):
+    from tillhouse.plans.profiling import infer_types
+
+    rows = [("1", "1.5", "3/1/2026 9:00", "x"), ("NA", "2", "3/2/2026 10:30", "y"), (" 3", "n/a", None, "z"), (None, "4.25", "3/3/2026 1:05", "NA")]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string")
+    got = {r["column_name"]: r for r in infer_types(df, ["a", "b", "c", "d"]).collect()}
+    assert got["a"]["inferred_type"] == "bigint" and got["a"]["missing"] == 2
+    assert got["b"]["inferred_type"] == "double" and got["b"]["missing"] == 1
+    assert got["c"]["inferred_type"] == "timestamp" and got["c"]["missing"] == 1
+    assert got["d"]["inferred_type"] == "string" and got["d"]["present"] == 3
