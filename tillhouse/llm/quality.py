@@ -16,6 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from tillhouse.llm.text import LETTERS, flat, slices, spans, words
 
@@ -170,7 +171,7 @@ def score_quality(documents: DataFrame, scorer: Scorer) -> DataFrame:
     are replaced.
     """
     documents = documents.drop("quality", "clean")
-    schema = documents.schema.add("quality", "double").add("clean", "boolean")
+    schema = StructType([*documents.schema, StructField("quality", DoubleType()), StructField("clean", BooleanType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -18,6 +18,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
 from tillhouse.llm.text import LETTERS, flat, shingle_sets, slices, word_starts
 
@@ -133,7 +134,7 @@ def score_severity(documents: DataFrame, model: Severity) -> DataFrame:
     replaced.
     """
     documents = documents.drop("severity", "toxic")
-    schema = documents.schema.add("severity", "double").add("toxic", "boolean")
+    schema = StructType([*documents.schema, StructField("severity", DoubleType()), StructField("toxic", BooleanType())])
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
