@@ -6,14 +6,14 @@ smaller doc_id.  All of them are found:
 1. Every window of ``length`` bytes is filed under its smallest hashed 16-byte
    string, so equal windows have equal anchors.  Neighbouring windows mostly
    share theirs and form one segment.
-2. Only segments whose anchor occurs in several documents go on, to a shard
-   given by the anchor.  Equal segments go once per few MB of text.
+2. Only segments whose anchor occurs in several documents go on.  Of equal ones
+   within a few MB of text, those in later documents are settled on the spot; the
+   first goes to a shard given by the anchor.
 3. Each shard sorts its suffixes (``suffixes``) and compares neighbours: equal
    windows are next to each other, and the smallest doc_id owns them.
-4. What a shard found returns to all documents that hold the segment.
 
 Shards grow in number with the input, not in size, and a passage that a third of
-all documents hold is one segment with many holders.
+all documents hold reaches its shard once per some thousand documents.
 """
 
 from __future__ import annotations
@@ -27,13 +27,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.llm.suffixes import common_prefixes, suffix_array
-from tillhouse.llm.text import _BYTE_VALUE, _powers_up_to, flat, mix, slices
+from tillhouse.llm.text import powers_up_to, flat, mix, slices
 from tillhouse.session import checkpoint_root
 
 LENGTH = 50
 ANCHOR = 16
 #: Bytes of input text per shard.
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
+
+_RAW_VALUE = mix(np.arange(256, dtype=np.uint64) + np.uint64(77)) | np.uint64(1)
 
 
 def segments(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -119,76 +121,116 @@ def _shared_anchors(texts: DataFrame, length: int, shards: int) -> DataFrame:
     return found.groupBy("shard").applyInArrow(shared, "doc_id long, anchors binary")
 
 
-def _held_segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Distinct segments with shared anchors, with the documents and places that hold them."""
-    for batch in slices(batches):
+def _contents(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A hash of every byte range."""
+    up, down = powers_up_to(len(data) + 1)
+    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_RAW_VALUE[data] * up[: len(data)], dtype=np.uint64)))
+    return mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+
+
+def _gather(data: np.ndarray, start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """Byte ranges in a row."""
+    place = np.cumsum(size) - size
+    return data[np.arange(size.sum()) + np.repeat(start - place, size)]
+
+
+def _segment_rows(batches: Iterator[pa.RecordBatch], length: int, shards: int) -> Iterator[pa.RecordBatch]:
+    """Segments with shared anchors for their shards, as arrays per shard: doc_id, place
+    in its text, size, and the compressed bytes.  A row without bytes holds ranges
+    that are already known to repeat."""
+    for number, batch in enumerate(slices(batches)):
         data, offsets = flat(batch.column("text"))
         anchor, row, start, end = segments(data, offsets, length)
         shared = [np.frombuffer(b"".join(parts), np.uint32) for parts in batch.column("anchors").to_pylist()]
-        wanted = np.concatenate([np.full(len(s), k, np.uint64) << np.uint64(32) | s for k, s in enumerate(shared)])
+        wanted = np.concatenate([np.uint64(k << 32) | s.astype(np.uint64) for k, s in enumerate(shared)])
         wanted.sort()
         own = row.astype(np.uint64) << np.uint64(32) | anchor >> np.uint64(32)
         at = np.minimum(np.searchsorted(wanted, own), max(0, len(wanted) - 1))
         kept = np.flatnonzero(wanted[at] == own) if len(wanted) else np.zeros(0, np.int64)
         anchor, row, start, end = anchor[kept], row[kept], start[kept], end[kept]
-        up, down = _powers_up_to(len(data) + 1)
-        raw = mix(np.arange(256, dtype=np.uint64) + np.uint64(77))
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(raw[data] * up[: len(data)], dtype=np.uint64)))
-        content = mix((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
-        doc = batch.column("doc_id").to_numpy()[row]
-        order = np.lexsort((doc, content, anchor))
-        anchor, content, doc, row, start, end = (c[order] for c in (anchor, content, doc, row, start, end))
-        first = _runs(anchor, content)
-        size = (end - start)[first]
-        place = np.cumsum(size) - size
-        text = data[np.arange(size.sum()) + np.repeat(start[first] - place, size)]
-        bounds = np.append(place, size.sum()).astype(np.int32)
+        doc, content = batch.column("doc_id").to_numpy()[row], _contents(data, start, end)
+        order = np.lexsort((doc, content))
+        first = _runs(content[order])
+        least = np.repeat(doc[order][first], np.diff(np.append(first, len(order))))
+        later = np.zeros(len(order), bool)
+        later[order] = doc[order] > least
+        # Text order within a shard compresses best; settled ranges may go to any shard.
+        shard = np.where(later, (number + doc) % shards, (anchor % np.uint64(shards)).astype(np.int64))
+        order = np.lexsort((start, later, shard))
+        shard, later, doc, start, size = shard[order], later[order], doc[order], start[order], (end - start)[order]
+        place = start - offsets[row[order]]
+        cut = np.append(_runs(shard, later), len(order))
+        spans = list(zip(cut[:-1].tolist(), cut[1:].tolist()))
         yield pa.RecordBatch.from_arrays(
             [
-                pa.array(anchor[first].view(np.int64)),
-                pa.array(content[first].view(np.int64)),
-                pa.Array.from_buffers(pa.binary(), len(first), [None, pa.py_buffer(bounds), pa.py_buffer(text)]),
-                pa.array(doc[first]),
-                _lists(doc, first),
-                _lists((start - offsets[row]).astype(np.int64), first),
+                pa.array(shard[cut[:-1]].astype(np.int32)),
+                *(pa.array([_pressed(c[a:b]) for a, b in spans], pa.binary()) for c in (doc, place, size)),
+                pa.array([None if later[a] else _pressed(_gather(data, start[a:b], size[a:b])) for a, b in spans], pa.binary()),
+                pa.array([b - a for a, b in spans], pa.int32()),
             ],
-            ["anchor", "content", "segment", "owner", "docs", "starts"],
+            ["shard", "docs", "places", "sizes", "bytes", "entries"],
         )
 
 
-def _owned_windows(group: pa.Table, length: int) -> pa.Table:
-    """Per distinct segment of a shard: the smallest doc_id that holds it, and the byte
-    ranges of its windows that still smaller ones hold."""
-    anchor, content, owner = (group[c].to_numpy() for c in ("anchor", "content", "owner"))
-    order = np.lexsort((owner, content, anchor))
-    first = order[_runs(anchor[order], content[order])]
-    data, offsets = flat(group["segment"].combine_chunks().take(pa.array(first)))
-    anchor, content, owner = anchor[first], content[first], owner[first]
-    segment = np.repeat(np.arange(len(first)), np.diff(offsets))
+def _pressed(values: np.ndarray) -> bytes:
+    return pa.compress(values.tobytes(), "zstd", asbytes=True)
+
+
+def _unpressed(value: bytes, items: int, dtype: str) -> np.ndarray:
+    return np.frombuffer(pa.decompress(value, items * np.dtype(dtype).itemsize, "zstd", asbytes=True), dtype)
+
+
+def _repeated_ranges(group: pa.Table, length: int) -> pa.Table:
+    """Per document of a shard, the byte ranges that documents with smaller ids hold."""
+    docs, places, sizes, texts, known = [], [], [], [], []
+    for row in group.to_pylist():
+        own = [_unpressed(row[c], row["entries"], "<i8") for c in ("docs", "places", "sizes")]
+        if row["bytes"] is None:
+            known.append(np.stack((own[0], own[1], own[1] + own[2])))
+        else:
+            for column, values in zip((docs, places, sizes), own):
+                column.append(values)
+            texts.append(_unpressed(row["bytes"], int(own[2].sum()), "u1"))
+    if docs:
+        doc, place, size, data = map(np.concatenate, (docs, places, sizes, texts))
+        start = np.cumsum(size) - size
+        # Equal segments are sorted once, under the smallest doc_id that holds them.
+        content = _contents(data, start, start + size)
+        order = np.lexsort((doc, content))
+        at = _runs(content[order])
+        first, kind = order[at], np.zeros(len(order), np.int64)
+        kind[order] = np.repeat(np.arange(len(at)), np.diff(np.append(at, len(order))))
+        later = doc > doc[first][kind]
+        known.append(np.stack((doc[later], place[later], (place + size)[later])))
+        owner, begin, end = _owned_elsewhere(_gather(data, start[first], size[first]), size[first], doc[first], length)
+        # Every place of an owner's segment has the same ranges.
+        held = np.flatnonzero(~later)
+        held = held[np.argsort(kind[held], kind="stable")]
+        low, high = np.searchsorted(kind[held], owner), np.searchsorted(kind[held], owner, side="right")
+        times = high - low
+        holder = held[np.arange(times.sum()) + np.repeat(low - (np.cumsum(times) - times), times)]
+        known.append(np.stack((doc[holder], place[holder] + np.repeat(begin, times), place[holder] + np.repeat(end, times))))
+    found = np.concatenate(known, axis=1)
+    found = found[:, np.lexsort((found[1], found[0]))]
+    at = _runs(found[0])
+    return pa.table({"doc_id": found[0, at], "ranges": _lists(found[1:].T.ravel(), 2 * at)})
+
+
+def _owned_elsewhere(data: np.ndarray, size: np.ndarray, owner: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """segment, begin and end of the ranges whose windows a smaller owner's segment has."""
+    offsets = np.concatenate(([0], np.cumsum(size)))
+    segment = np.repeat(np.arange(len(size)), size)
     suffixes = suffix_array(data, length)
     # Windows that end in their segment; equal ones stay neighbours.
-    fits = suffixes + length <= offsets[1:][segment[suffixes]]
-    suffixes = suffixes[fits]
-    new = common_prefixes(data, suffixes, length)[suffixes] < length
+    suffixes = suffixes[suffixes + length <= offsets[1:][segment[suffixes]]]
+    at = np.flatnonzero(common_prefixes(data, suffixes, length)[suffixes] < length)
     holder = owner[segment[suffixes]]
-    at = np.flatnonzero(new)
     least = np.repeat(np.minimum.reduceat(holder, at), np.diff(np.append(at, len(holder))))
     covered = np.zeros(len(data) + 1, bool)
     covered[suffixes[least < holder]] = True
-    # Runs of covered windows within a segment, as byte ranges.
-    begins = np.flatnonzero(covered[:-1] & ~np.append(False, covered[:-2]))
-    ends = np.flatnonzero(covered[:-1] & ~covered[1:]) + length
-    row = segment[begins]
-    ranges = np.stack((begins - offsets[row], ends - offsets[row]), axis=1).ravel()
-    return pa.table(
-        {
-            "anchor": anchor,
-            "content": content,
-            "first_doc": owner,
-            "size": np.diff(offsets),
-            "ranges": _lists(ranges.astype(np.int64), 2 * np.searchsorted(row, np.arange(len(first)))),
-        }
-    )
+    begin = np.flatnonzero(covered[:-1] & ~np.append(False, covered[:-2]))
+    end = np.flatnonzero(covered[:-1] & ~covered[1:]) + length
+    return segment[begin], begin - offsets[segment[begin]], end - offsets[segment[begin]]
 
 
 def _with_repeats(documents: DataFrame, length: int, finish: Callable, schema: str) -> DataFrame:
@@ -200,26 +242,13 @@ def _with_repeats(documents: DataFrame, length: int, finish: Callable, schema: s
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = 1 + size // SHARD_BYTES
     shared = _shared_anchors(texts, length, shards).groupBy("doc_id").agg(F.collect_list("anchors").alias("anchors")).checkpoint()
-    held = texts.join(shared, "doc_id").mapInArrow(
-        lambda batches: _held_segments(batches, length),
-        "anchor long, content long, segment binary, owner long, docs array<long>, starts array<long>",
-    )
-    owned = (
-        held.select("anchor", "content", "segment", "owner")
-        .withColumn("shard", F.pmod("anchor", F.lit(shards)))
-        .groupBy("shard")
-        .applyInArrow(
-            lambda group: _owned_windows(group, length),
-            "anchor long, content long, first_doc long, size long, ranges array<long>",
-        )
+    rows = texts.join(shared, "doc_id").mapInArrow(
+        lambda batches: _segment_rows(batches, length, shards),
+        "shard int, docs binary, places binary, sizes binary, bytes binary, entries int",
     )
-    places = held.select("anchor", "content", "docs", "starts").join(owned, ["anchor", "content"])
-    places = places.select("first_doc", "size", "ranges", F.explode(F.arrays_zip("docs", "starts")).alias("at"))
-    whole = F.array(F.lit(0).cast("long"), F.col("size"))
-    ranges = F.when(F.col("at.docs") > F.col("first_doc"), whole).otherwise(F.col("ranges"))
     found = (
-        places.select(F.col("at.docs").alias("doc_id"), F.transform(ranges, lambda x: x + F.col("at.starts")).alias("ranges"))
-        .where(F.size("ranges") > 0)
+        rows.groupBy("shard")
+        .applyInArrow(lambda group: _repeated_ranges(group, length), "doc_id long, ranges array<long>")
         .groupBy("doc_id")
         .agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
     )

@@ -39,7 +39,8 @@ _BYTE_VALUE = mix(_LOWER.astype(np.uint64) + np.uint64(1)) | np.uint64(1)
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
 
-def _powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+def powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """At least n powers of an odd number and of its inverse modulo 2 ** 64, for hashes of byte ranges."""
     size = max(1 << 16, 1 << max(0, n - 1).bit_length())
     if size not in _powers:
         _powers.clear()
@@ -94,7 +95,7 @@ def word_starts(
     """As ``words``, with a row of hashes for the first bytes of every word per
     length, 0 where the word is not longer, and a last row for the whole words."""
     starts, ends = spans(data, offsets, word_bytes)
-    up, down = _powers_up_to(len(data) + 1)
+    up, down = powers_up_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[data] * up[: len(data)], out=sums[1:])
     hashes = np.zeros((len(lengths) + 1, len(starts)), np.uint64)
