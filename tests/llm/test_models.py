@@ -1,0 +1,94 @@
+"""Learnt scorers on held-out rows, and vector operators against all pairs."""
+
+import os
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+import corpus_pipeline
+from tillhouse.llm import embedding_links, neighbours, quality, toxicity
+
+
+@pytest.fixture(scope="module")
+def folder():
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
+def test_quality_agrees_with_labels_it_never_saw(spark, folder):
+    found = quality.document_quality(spark, folder).join(spark.read.parquet(f"{folder}/labels.parquet").drop("toxic")
+        .withColumnRenamed("quality", "label"), "doc_id").groupBy("label").agg(F.avg(F.col("clean").cast("int"))).collect()
+    kept = dict(found)
+    assert kept[1] > 0.99 and kept[0] < 0.1
+
+
+def test_toxicity_holds_on_held_out_labels(spark, folder):
+    documents, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
+    model = toxicity.learn_severity(documents, labels.where("doc_id % 4 <> 0"))
+    scored = toxicity.score_severity(documents, model).withColumnRenamed("toxic", "verdict")
+    held_out = scored.join(labels.where("doc_id % 4 = 0"), "doc_id")
+    shares = dict(held_out.groupBy("toxic").agg(F.avg(F.col("verdict").cast("int"))).collect())
+    assert shares[1] > 0.8 and shares[0] < 0.01
+    assert (np.diff(model.thresholds) > 0).all()
+
+
+def test_scorers_take_odd_rows(spark):
+    rows = [(1, None, 9.0), (2, "", 9.0), (3, "fine words", 9.0), (3, "fine words", 9.0)]
+    odd = spark.createDataFrame(rows, "doc_id long, text string, quality double")
+    for table in (odd, odd.limit(0)):
+        scored = quality.score_quality(table, quality.learn_quality(table))
+        assert scored.count() == table.count() and scored.columns == ["doc_id", "text", "quality", "clean"]
+        labels = spark.createDataFrame([(1, None), (2, 0)], "doc_id long, toxic int")
+        severity = toxicity.score_severity(table, toxicity.learn_severity(table, labels))
+        assert severity.where("toxic").count() == 0 and severity.count() == table.count()
+
+
+@pytest.fixture(scope="module")
+def vectors(spark):
+    """Made-up clusters, copies and vectors that cannot be compared."""
+    rng = np.random.default_rng(2)
+    x = rng.normal(size=(600, 16)).round(3)
+    x[:150] = x[0] + rng.normal(size=(150, 16)) * 0.12
+    x[150:160] = x[150]
+    rows = [(i, v.tolist(), int(i % 3) if i % 50 else None) for i, v in enumerate(x)]
+    rows += [(1000, None, 1), (1001, [0.0] * 16, 1), (1002, [float("nan")] * 16, 1), (1003, [None] * 16, 1)]
+    return rows, spark.createDataFrame(rows, "vec_id long, embedding array<float>, label int")
+
+
+def test_embedding_links_match_all_pairs(vectors):
+    rows, table = vectors
+    x = np.array([r[1] for r in rows[:600]], np.float32).astype(float)
+    unit, label = x / np.linalg.norm(x, axis=1, keepdims=True), np.array([-1 - r[0] if r[2] is None else r[2] for r in rows[:600]])
+    close = (unit @ unit.T >= 0.98) & (label[:, None] == label) & ~np.eye(600, dtype=bool)
+    lowest = np.arange(600)
+    for _ in range(600):
+        lowest = np.minimum(lowest, np.where(close, lowest, 600).min(axis=1))
+    got = {r["vec_id"]: (r["n_links"], r["component_id"], r["kept"]) for r in embedding_links.link_vectors(table).collect()}
+    want = {i: (int(close[i].sum()), int(lowest[i]), bool(lowest[i] == i)) for i in range(600)}
+    assert got == want | {i: (0, i, True) for i in range(1000, 1004)}
+
+
+def test_neighbours_are_nearly_all_found(vectors):
+    rows, table = vectors
+    x = np.array([r[1] for r in rows[:600]], np.float32).astype(float)
+    found = neighbours.nearest(table, table.where("vec_id % 20 = 0")).toPandas()
+    hits = 0
+    for query, own in found.groupby("query_id"):
+        score = np.sqrt(((x - x[query]) ** 2).sum(axis=1))
+        score[query] = np.inf
+        hits += len(set(own["vec_id"]) & set(np.lexsort((np.arange(600), score))[:10].tolist()))
+        own = own.sort_values("rank")
+        assert own["rank"].tolist() == list(range(1, 11)) and own["score"].is_monotonic_increasing
+        assert np.allclose(own["score"], score[own["vec_id"]])
+    assert hits >= 0.9 * 10 * 30
+
+
+def test_pipeline_stages_keep_the_columns(spark):
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    kept = documents
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        before, kept = kept.count(), stage(spark, kept, folder).checkpoint()
+        assert kept.columns == documents.columns and 0 < kept.count() <= before
+    packed = corpus_pipeline.STAGES[-1][1](spark, kept, folder)
+    assert packed.select("doc_id").distinct().count() == kept.count()

@@ -27,11 +27,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.components import connected_components
 from tillhouse.llm.text import flat, shingle_sets, slices
+from tillhouse.operators.joins import join_small
 from tillhouse.session import checkpoint_root
 
 #: Shingles are counted in so many buckets; the counts only order them.
 COUNT_BITS = 18
 _CHUNKS = 64
+#: Up to so many ids of texts to compare are sent to every task; more are joined by shuffling.
+BROADCAST_IDS = 1_000_000
 
 
 def shingle_levels(texts: DataFrame, words: int) -> np.ndarray:
@@ -106,8 +109,8 @@ def _similar_pairs(texts: DataFrame, pairs: DataFrame, words: int, percent: int)
                 kept.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    own = texts.join(wanted, "doc_id", "left_semi").mapInArrow(sets, "doc_id long, own binary").checkpoint()
+    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().checkpoint()
+    own = join_small(texts, wanted, ["doc_id"], "left_semi", BROADCAST_IDS).mapInArrow(sets, "doc_id long, own binary").checkpoint()
     joined = pairs.join(own.select(F.col("doc_id").alias("a"), F.col("own").alias("set_a")), "a").join(
         own.select(F.col("doc_id").alias("b"), F.col("own").alias("set_b")), "b"
     )
