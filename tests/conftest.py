@@ -6,11 +6,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 
-def data_dir(sf: str) -> str:
-    name = sf if sf == "odd" or sf.startswith("sf") else f"sf{sf}"
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     checkpoints = tempfile.mkdtemp(prefix="tillhouse-tests-")

@@ -1,4 +1,4 @@
-from conftest import data_dir
+from oracle import data_dir
 from oracle import assert_same
 
 from tillhouse.plans import cleaning

@@ -36,15 +36,15 @@ c1004,A2,tea tin,2,3/8/2011 10:10,3.00,502,Spain
 
 def test_feed_case_keeps_one_row_with_exact_total(spark):
     rows = [
-        ("536365", "85123A", 6, "2026-08-01 08:26:00", 2.55, 17850),
-        ("536366", "71053", -1, "2026-08-01 08:28:00", 3.39, 17850),
-        (None, "84406B", 2, "2026-08-01 08:30:00", 2.75, 13047),
-        ("536367", "84029G", 8, "2026-08-01 08:34:00", 0.00, 13047),
+        ("9001", "KX10", 7, "2026-02-11 16:05:00", 1.15, 41),
+        ("9002", "KX11", -3, "2026-02-11 16:20:00", 4.80, 42),
+        (None, "KX12", 5, "2026-02-12 09:00:00", 0.95, 43),
+        ("9003", "KX13", 1, "2026-02-12 09:45:00", 0.00, 44),
     ]
     out = clean_feed(spark.createDataFrame(rows, FEED_SCHEMA)).collect()
     assert len(out) == 1
-    assert out[0]["invoice_no"] == "536365"
-    assert out[0]["total_amount"] == decimal.Decimal("15.30")
+    assert out[0]["invoice_no"] == "9001"
+    assert out[0]["total_amount"] == decimal.Decimal("8.05")
     assert out[0]["invoice_date"] == dt.datetime(2026, 8, 1, 8, 26)
 
 

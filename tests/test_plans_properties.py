@@ -1,6 +1,6 @@
 """Plan shape of the cleaning job, and properties of deduplication."""
 
-from conftest import data_dir
+from oracle import data_dir
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F

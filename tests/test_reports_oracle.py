@@ -1,7 +1,7 @@
 """Reports compared with reference SQL run by DuckDB over the same tables."""
 
 import pytest
-from conftest import data_dir
+from oracle import data_dir
 from oracle import assert_same, rows_of_spark, rows_of_sql
 
 from tillhouse.plans import batch, cleaning, loading, profiling, sales

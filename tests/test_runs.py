@@ -54,7 +54,7 @@ def test_carry_last_over_a_hot_group_matches_a_sequential_scan(spark):
 
 
 def test_cancellations_match_a_window_over_each_customer_product(spark):
-    from conftest import data_dir
+    from oracle import data_dir
     from pyspark.sql import functions as F
     from pyspark.sql.window import Window
 

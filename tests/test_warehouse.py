@@ -4,7 +4,7 @@ import datetime as dt
 import decimal
 
 import pytest
-from conftest import data_dir
+from oracle import data_dir
 from pyspark.sql import functions as F
 
 from tillhouse.operators import quality
@@ -14,10 +14,10 @@ from tillhouse.sources import tables
 
 FEED_SCHEMA = "InvoiceNo string, StockCode string, Quantity bigint, InvoiceDate string, UnitPrice double, CustomerID bigint"
 FEED_ROWS = [
-    ("536365", "85123A", 6, "2026-08-01 08:26:00", 2.55, 17850),
-    ("536366", "71053", -1, "2026-08-01 08:28:00", 3.39, 17850),
-    (None, "84406B", 2, "2026-08-01 08:30:00", 2.75, 13047),
-    ("536367", "84029G", 8, "2026-08-01 08:34:00", 0.00, 13047),
+    ("9001", "KX10", 7, "2026-02-11 16:05:00", 1.15, 41),
+    ("9002", "KX11", -3, "2026-02-11 16:20:00", 4.80, 42),
+    (None, "KX12", 5, "2026-02-12 09:00:00", 0.95, 43),
+    ("9003", "KX13", 1, "2026-02-12 09:45:00", 0.00, 44),
 ]
 
 

@@ -62,7 +62,7 @@ def test_processed_date_overwrite_and_empty_date(spark, scratch):
 
 
 def test_cleaning_job_through_the_zones_matches_the_query(spark, scratch):
-    from conftest import data_dir
+    from oracle import data_dir
 
     from tillhouse.plans import batch, cleaning
     from tillhouse.sources import tables
