@@ -109,11 +109,12 @@ def _similar_pairs(texts: DataFrame, pairs: DataFrame, words: int, percent: int)
                 kept.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    wanted = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct().checkpoint()
-    own = join_small(texts, wanted, ["doc_id"], "left_semi", BROADCAST_IDS).mapInArrow(sets, "doc_id long, own binary").checkpoint()
-    joined = pairs.join(own.select(F.col("doc_id").alias("a"), F.col("own").alias("set_a")), "a").join(
-        own.select(F.col("doc_id").alias("b"), F.col("own").alias("set_b")), "b"
-    )
+    def sets_of(end: str) -> DataFrame:
+        wanted = pairs.select(F.col(end).alias("doc_id")).distinct()
+        own = join_small(texts, wanted, ["doc_id"], "left_semi", BROADCAST_IDS).mapInArrow(sets, "doc_id long, own binary")
+        return own.select(F.col("doc_id").alias(end), F.col("own").alias(f"set_{end}"))
+
+    joined = pairs.join(sets_of("a"), "a").join(sets_of("b"), "b")
     return joined.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
 
 
@@ -139,15 +140,13 @@ def link_similar_texts(documents: DataFrame, words: int = 5, percent: int = 80)
         sets.join(nodes.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
         .select(F.col("doc_id").alias("node"), "size", F.posexplode("first").alias("at", "shingle"))
     )
-    heads = entries.groupBy("shingle").agg(F.min(F.struct("at", "size", "node")).alias("head"), F.count("*").alias("sets"))
-    lists = (
-        entries.join(heads.where("sets > 1"), "shingle")
-        .select("shingle", "node", "size", "at", "sets", *(F.col(f"head.{c}").alias(f"head_{c}") for c in ("node", "size", "at")))
-        .checkpoint()
-    )
+    shared = entries.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1")
+    lists = entries.join(shared, "shingle").checkpoint()
+    heads = lists.groupBy("shingle").agg(F.min(F.struct("at", "size", "node")).alias("head"))
     central = (
-        lists.where((F.col("node") != F.col("head_node")) & in_reach("size", "at", "head_size", "head_at"))
-        .select(F.least("node", "head_node").alias("a"), F.greatest("node", "head_node").alias("b"))
+        lists.join(heads.select("shingle", *(F.col(f"head.{c}").alias(f"head_{c}") for c in ("node", "size", "at"))), "shingle")
+        .where((F.col("node") != F.col("head_node")) & in_reach("size", "at", "head_size", "head_at"))
+        .select(F.col("node").alias("a"), F.col("head_node").alias("b"))
         .distinct()
         .checkpoint()
     )
@@ -175,7 +174,7 @@ def link_similar_texts(documents: DataFrame, words: int = 5, percent: int = 80)
         .join(side(members, "_b"), ["shingle", "size_b", "at_b", "class_b"])
         .select(F.least("node_a", "node_b").alias("a"), F.greatest("node_a", "node_b").alias("b"))
         .distinct()
-        .join(central, ["a", "b"], "left_anti")
+        .join(central.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
         .checkpoint()
     )
     if not rest.isEmpty():
