@@ -63,13 +63,36 @@ def _count(data: np.ndarray, offsets: np.ndarray, known: np.ndarray) -> np.ndarr
     return counts
 
 
-def _typical_words(hashes: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """The sorted words that are typical of toxic rows, given each row's distinct words."""
-    known, index = np.unique(hashes, return_inverse=True)
-    seen, seen_toxic = np.bincount(index, minlength=len(known)), np.bincount(index, toxic[rows], minlength=len(known))
-    share = min(max(float(toxic.mean()) if len(toxic) else 0.0, 1e-9), 1 - 1e-9)
-    # Chernoff bound on the chance of so many toxic rows among those with the word.
-    rate = np.clip(seen_toxic / np.maximum(seen, 1), 1e-12, 1 - 1e-12)
+def _in_slices(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The texts as flat bytes and offsets, a few MB at a time, to bound the memory of a fit."""
+    batch = pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])
+    return (flat(part.column("text")) for part in slices(iter([batch])))
+
+
+def _features(texts: list[str | None]) -> Iterator[np.ndarray]:
+    """The distinct features of every text."""
+    for data, offsets in _in_slices(texts):
+        hashes, first = word_starts(data, offsets, STEMS, LETTERS)
+        for a, b in zip(first[:-1], first[1:]):
+            own = np.unique(hashes[:, a:b])
+            yield own[own > 0]
+
+
+def _typical_words(texts: list[str | None], toxic: np.ndarray) -> np.ndarray:
+    """The sorted features that are typical of toxic texts; only those seen there are counted."""
+    found = [own for own in _features([t for t, bad in zip(texts, toxic) if bad])]
+    if not found:
+        return np.zeros(0, np.uint64)
+    known, seen_toxic = np.unique(np.concatenate(found), return_counts=True)
+    if not len(known):
+        return known
+    seen = seen_toxic.copy()
+    for own in _features([t for t, bad in zip(texts, toxic) if not bad]):
+        at = np.minimum(np.searchsorted(known, own), len(known) - 1)
+        seen[at[known[at] == own]] += 1
+    share = min(max(float(toxic.mean()), 1e-9), 1 - 1e-9)
+    # Chernoff bound on the chance of so many toxic texts among those with the word.
+    rate = np.clip(seen_toxic / seen, 1e-12, 1 - 1e-12)
     surprise = seen * (rate * np.log(rate / share) + (1 - rate) * np.log((1 - rate) / (1 - share)))
     return known[(rate > max(0.8, share)) & (surprise > -np.log(CHANCE))]
 
@@ -77,23 +100,17 @@ def _typical_words(hashes: np.ndarray, rows: np.ndarray, toxic: np.ndarray) -> n
 def _without_copies(texts: list[str | None]) -> np.ndarray:
     """The first of all texts that share their smallest shingle hash, as near copies
     mostly do; else the words of a text copied many times would look typical."""
-    own = shingle_sets(*flat(pa.array(texts, pa.string())), 3)
-    return np.sort(np.unique([int(s[0]) if len(s) else 0 for s in own], return_index=True)[1]).astype(np.int64)
+    least = [int(s[0]) if len(s) else 0 for part in _in_slices(texts) for s in shingle_sets(*part, 3)]
+    return np.sort(np.unique(np.array(least, np.uint64), return_index=True)[1]).astype(np.int64)
 
 
 def fit(texts: list[str | None], toxic: np.ndarray) -> Severity:
     """Fit the model to texts labelled toxic (1) or not (0)."""
     kept = _without_copies(texts)
-    texts, toxic = [texts[k] for k in kept], toxic[kept]
-    data, offsets = flat(pa.array(texts, pa.string()))
-    hashes, first = word_starts(data, offsets, STEMS, LETTERS)
-    row = np.broadcast_to(np.repeat(np.arange(len(texts)), np.diff(first)), hashes.shape)[hashes > 0]
-    order = np.lexsort((row, hashes[hashes > 0]))
-    hashes, row = hashes[hashes > 0][order], row[order]
-    once = np.append(True, (hashes[1:] != hashes[:-1]) | (row[1:] != row[:-1]))[: len(hashes)]
-    typical = _typical_words(hashes[once], row[once], toxic == 1)
-    counts = _count(data, offsets, typical)
-    grade = np.where(toxic == 1, np.maximum(1, np.searchsorted(GRADES, counts.sum(axis=1), side="right")), 0)
+    texts, toxic = [texts[k] for k in kept], toxic[kept] == 1
+    typical = _typical_words(texts, toxic)
+    counts = np.concatenate([np.zeros((0, len(typical))), *(_count(*part, typical) for part in _in_slices(texts))])
+    grade = np.where(toxic, np.maximum(1, np.searchsorted(GRADES, counts.sum(axis=1), side="right")), 0)
     return Severity(typical, *_descend(_scale(counts), grade, len(GRADES)))
 
 
