@@ -159,7 +159,7 @@ def learn_quality(documents: DataFrame, examples: int = EXAMPLES) -> Scorer:
     for batch in slices(iter(picked.select("text").toArrow().to_batches())):
         data, offsets = flat(batch.column("text"))
         measures = measure(data, offsets)
-        x.append(features(data, offsets, measures))
+        x.append(features(data, offsets, measures).astype(np.float32))
         good.append(posterior(vote(measures), clean, chance))
     return fit_scorer(np.concatenate(x), np.concatenate(good))
 
