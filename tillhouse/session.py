@@ -12,7 +12,6 @@ matter to its results and its fault tolerance:
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,18 +64,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:") :] if path.startswith("file:") else path
-
-
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on any Hadoop file system."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
+    """Whether a file or folder exists, on the file system where Spark would look for it."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     p = jvm.org.apache.hadoop.fs.Path(path)
