@@ -10,6 +10,9 @@ An exact set-similarity join that uses how sets relate to each other:
 * A set that is highly similar to one already answered takes over its class:
   first every set is compared with the most central set of each of its lists,
   then only pairs of different classes are left to compare.
+* Pairs are first held against outlines, counts of each set's elements per hash
+  range.  The smaller counts add up to the most that two sets can share, so only
+  pairs that may be similar have their whole sets sent and compared.
 
 Equal sets are one.  No list is gathered in a task and no pairs within a class
 are formed, so thousands of near copies cost about as much as they are many.
@@ -18,7 +21,7 @@ are formed, so thousands of near copies cost about as much as they are many.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +36,8 @@ from tillhouse.session import checkpoint_root
 #: Shingles are counted in so many buckets; the counts only order them.
 COUNT_BITS = 18
 _CHUNKS = 64
+#: An outline has a count for each of so many hash ranges; 255 stands for that many or more.
+OUTLINE_BITS = 7
 #: Up to so many ids of texts to compare are sent to every task; more are joined by shuffling.
 BROADCAST_IDS = 1_000_000
 
@@ -63,17 +68,19 @@ def shingle_levels(texts: DataFrame, words: int) -> np.ndarray:
 
 
 def _first_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """doc_id, size and set_id of every text's shingle set and its first elements,
-    enough to share one with any other set that is ``percent`` similar."""
+    """doc_id, size, set_id and outline of every text's shingle set and its first
+    elements, enough to share one with any other set that is ``percent`` similar."""
     levels = shingle_levels(texts, words)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            sizes, ids, first = [], [], []
+            sizes, ids, outlines, first = [], [], [], []
             for own in shingle_sets(*flat(batch.column("text")), words):
                 n = len(own)
                 sizes.append(n)
                 ids.append(hashlib.blake2b(own.tobytes(), digest_size=16).digest() if n else None)
+                counts = np.bincount((own >> np.uint64(64 - OUTLINE_BITS)).astype(np.int64), minlength=1 << OUTLINE_BITS)
+                outlines.append(np.minimum(counts, 255).astype(np.uint8).tobytes())
                 # A set so small that one more element is too many only has equal partners.
                 most = n - -(-percent * n // 100) + 1 if n * 100 >= percent * (n + 1) else 0
                 if most:
@@ -84,17 +91,42 @@ def _first_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
             offsets = np.cumsum([0, *map(len, first)], dtype=np.int32)
             lists = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(first)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), lists],
-                ["doc_id", "size", "set_id", "first"],
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(ids, pa.binary()), pa.array(outlines, pa.binary()), lists],
+                ["doc_id", "size", "set_id", "outline", "first"],
             )
 
-    return texts.mapInArrow(index, "doc_id long, size long, set_id binary, first array<long>")
+    return texts.mapInArrow(index, "doc_id long, size long, set_id binary, outline binary, first array<long>")
 
 
-def _similar_pairs(texts: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+def _with_both_ends(pairs: DataFrame, of: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``pairs`` (a, b) with the columns that ``of`` returns for the documents of each end."""
+    for end in ("a", "b"):
+        own = of(pairs.select(F.col(end).alias("doc_id")).distinct())
+        pairs = pairs.join(own.select(F.col("doc_id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in own.columns[1:])), end)
+    return pairs
+
+
+def _possible_pairs(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose outlines allow them to be similar enough."""
+
+    def bound(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x, y = (flat(batch.column(c))[0].reshape(-1, 1 << OUTLINE_BITS) for c in ("outline_a", "outline_b"))
+            least = np.minimum(x, y)
+            total = batch.column("size_a").to_numpy() + batch.column("size_b").to_numpy()
+            shared = least.sum(axis=1, dtype=np.int64)
+            kept = (least == 255).any(axis=1) | (100 * shared >= percent * (total - shared))
+            yield batch.select(["a", "b"]).filter(pa.array(kept))
+
+    outlines = sets.select("doc_id", "size", "outline")
+    joined = _with_both_ends(pairs, lambda wanted: join_small(outlines, wanted, ["doc_id"], "left_semi", BROADCAST_IDS))
+    return joined.select("a", "b", "size_a", "size_b", "outline_a", "outline_b").mapInArrow(bound, "a long, b long")
+
+
+def _similar_pairs(texts: DataFrame, sets: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) of documents whose whole shingle sets are similar enough."""
 
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             own = [s.tobytes() for s in shingle_sets(*flat(batch.column("text")), words)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(own, pa.binary())], ["doc_id", "own"])
@@ -102,20 +134,18 @@ def _similar_pairs(texts: DataFrame, pairs: DataFrame, words: int, percent: int)
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept = []
-            for a, b in zip(batch.column("set_a"), batch.column("set_b")):
+            for a, b in zip(batch.column("own_a"), batch.column("own_b")):
                 x, y = np.frombuffer(a.as_buffer(), np.uint64), np.frombuffer(b.as_buffer(), np.uint64)
                 both = np.sort(np.concatenate((x, y)))
                 shared = int(np.count_nonzero(both[1:] == both[:-1]))
                 kept.append(100 * shared >= percent * (len(both) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    def sets_of(end: str) -> DataFrame:
-        wanted = pairs.select(F.col(end).alias("doc_id")).distinct()
-        own = join_small(texts, wanted, ["doc_id"], "left_semi", BROADCAST_IDS).mapInArrow(sets, "doc_id long, own binary")
-        return own.select(F.col("doc_id").alias(end), F.col("own").alias(f"set_{end}"))
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        return join_small(texts, wanted, ["doc_id"], "left_semi", BROADCAST_IDS).mapInArrow(shingles, "doc_id long, own binary")
 
-    joined = pairs.join(sets_of("a"), "a").join(sets_of("b"), "b")
-    return joined.select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    possible = _possible_pairs(sets, pairs, percent).checkpoint()
+    return _with_both_ends(possible, sets_of).select("a", "b", "own_a", "own_b").mapInArrow(compare, "a long, b long")
 
 
 def link_similar_texts(documents: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -150,7 +180,7 @@ def link_similar_texts(documents: DataFrame, words: int = 5, percent: int = 80)
         .distinct()
         .checkpoint()
     )
-    links = _similar_pairs(texts, central, words, percent).checkpoint()
+    links = _similar_pairs(texts, sets, central, words, percent).checkpoint()
     classes = connected_components(links)
 
     # What is left: pairs of different classes in lists of three sets or more.
@@ -178,7 +208,7 @@ def link_similar_texts(documents: DataFrame, words: int = 5, percent: int = 80)
         .checkpoint()
     )
     if not rest.isEmpty():
-        classes = connected_components(links.union(_similar_pairs(texts, rest, words, percent)))
+        classes = connected_components(links.union(_similar_pairs(texts, sets, rest, words, percent)))
     answers = nodes.join(classes, "node", "left").select("set_id", F.coalesce("component_id", "node").alias("component_id"))
     return sets.join(answers, "set_id", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id")
