@@ -2,15 +2,17 @@
 
 import datetime as dt
 import decimal
+import time
 
 import pytest
 from oracle import data_dir
 from pyspark.sql import functions as F
 
 from tillhouse.operators import quality
+from tillhouse.operators.warehouse import Warehouse, load_time
 from tillhouse.plans import batch, runlog
-from tillhouse.plans.loading import stored_warehouse
-from tillhouse.sources import tables
+from tillhouse.plans.loading import load_fact_sales, stored_warehouse
+from tillhouse.sources import processed_zone, tables
 
 FEED_SCHEMA = "InvoiceNo string, StockCode string, Quantity bigint, InvoiceDate string, UnitPrice double, CustomerID bigint"
 FEED_ROWS = [
@@ -111,35 +113,91 @@ def test_not_null_report_lists_all_six(spark):
     assert offending.count() == 3
 
 
-def test_unstorable_new_customer_is_counted_until_stored(spark, scratch):
-    from tillhouse.operators.warehouse import Warehouse
+LANDED = ", ".join(
+    f"{c} string"
+    for c in ["invoice", "stock_code", "description", "quantity", "invoice_date", "price", "customer_id", "country", "dt", "source_file"]
+) + ", landed_at timestamp_ntz"
+AT = dt.datetime(2026, 3, 2, 2, 0)
 
-    cols = ", ".join(f"{c} string" for c in ["invoice", "stock_code", "description", "quantity", "invoice_date", "price",
-                                              "customer_id", "country", "dt", "source_file"]) + ", landed_at timestamp_ntz"
-    at = dt.datetime(2026, 3, 2, 2, 0)
-    rows = [
-        ("1", "A", "mug", "2", "3/1/2026 9:00", "1.50", "900", None, "2026-03-02", "f1.csv", at),
-        ("2", "B", "tin", "1", "3/1/2026 9:10", "200000000", "901", "Spain", "2026-03-02", "f1.csv", at),
-        ("3", "A", "mug", "1", "3/2/2026 10:00", "1.50", "900", "France", "2026-03-03", "f2.csv", at + dt.timedelta(days=1)),
-        ("4", "B", "tin", "1", "3/2/2026 10:05", "2.00", "901", "Spain", "2026-03-03", "f2.csv", at + dt.timedelta(days=1)),
-    ]
-    lines = spark.createDataFrame(rows, cols)
-    dates = ["2026-03-02", "2026-03-03"]
+
+@pytest.fixture()
+def shop(spark, scratch):
+    """An empty warehouse and zones under a name."""
 
     def fresh(name):
         wh = Warehouse(spark, f"{scratch}/{name}/wh")
         wh.create_star_tables()
         return wh, batch.Zones.under(f"{scratch}/{name}")
 
-    wh, zones = fresh("together")
+    return fresh
+
+
+def test_lines_wait_for_a_country_and_a_price(spark, shop):
+    rows = [
+        ("1", "A", "mug", "2", "3/1/2026 9:00", "1.50", "900", None, "2026-03-02", "f1.csv", AT),
+        ("2", "B", "tin", "1", "3/1/2026 9:10", "200000000", "901", "Spain", "2026-03-02", "f1.csv", AT),
+        ("3", "A", "mug", "1", "3/2/2026 10:00", "1.50", "900", "France", "2026-03-03", "f2.csv", AT),
+        ("4", "B", "tin", "1", "3/2/2026 10:05", "2.00", "901", "Spain", "2026-03-03", "f2.csv", AT),
+        ("5", "B", "tin", "90000", "3/2/2026 10:05", "900000", "901", "Spain", "2026-03-03", "f2.csv", AT),
+    ]
+    lines = spark.createDataFrame(rows, LANDED)
+    dates = ["2026-03-02", "2026-03-03"]
+    wh, zones = shop("together")
     together = [tuple(r) for r in batch.run_dates(spark, lines, dates, zones, wh).orderBy("dt").collect()]
-    wh2, zones2 = fresh("apart")
+    wh2, zones2 = shop("apart")
     apart = [tuple(batch.daily_run(spark, lines, d, zones2, wh2).collect()[0]) for d in dates]
-    assert together == apart
-    by_date = {r[0]: r for r in together}
-    assert by_date["2026-03-02"][5] == 2 and by_date["2026-03-03"][5] == 1
-    assert by_date["2026-03-02"][6] == 2 and by_date["2026-03-03"][6] == 1
+    assert together == apart == [("2026-03-02", 2, 2, 2, 0, 0, 0), ("2026-03-03", 3, 3, 1, 2, 2, 2)]
     customers = {(r["customer_id"], r["country"]) for r in wh.table("dim_customers").collect()}
     assert customers == {(900, "FRANCE"), (901, "SPAIN")}
     products = {(r["stock_code"], str(r["unit_price"])) for r in wh.table("dim_products").collect()}
     assert products == {("A", "1.50"), ("B", "2.00")}
+
+
+def test_dates_without_clean_lines_give_zeros_and_keep_no_old_rows(spark, shop):
+    good = ("1", "A", "mug", "2", "3/1/2026 9:00", "1.50", "900", "Spain", "2026-03-02", "f1.csv", AT)
+    bad = ("1", "A", "mug", "-2", "3/1/2026 9:00", "1.50", "900", "Spain", "2026-03-02", "f1.csv", AT + dt.timedelta(days=1))
+    wh, zones = shop("empty")
+
+    def run(rows, d):
+        return tuple(batch.daily_run(spark, spark.createDataFrame(rows, LANDED), d, zones, wh).collect()[0])
+
+    assert run([bad], "2026-03-02") == ("2026-03-02", 1, 0, 0, 0, 0, 0)
+    assert run([good], "2026-03-09") == ("2026-03-09", 0, 0, 0, 0, 0, 0)
+    assert run([good], "2026-03-02") == ("2026-03-02", 1, 1, 0, 1, 1, 1)
+    assert processed_zone.read_date(spark, zones.processed, "2026-03-02").count() == 1
+    assert run([good, bad], "2026-03-02") == ("2026-03-02", 1, 0, 0, 0, 0, 0)
+    assert processed_zone.read_all(spark, zones.processed).count() == 0
+
+
+def test_lines_without_a_column_load_nothing_and_leave_a_failed_row(spark, shop):
+    row = ("1", "A", "mug", "2", "3/1/2026 9:00", "1.50", "900", "Spain", "2026-03-02", "f1.csv", AT)
+    wh, zones = shop("gate")
+    with pytest.raises(quality.QualityGateError):
+        batch.daily_run(spark, spark.createDataFrame([row], LANDED).drop("price"), "2026-03-02", zones, wh)
+    assert wh.table("fact_sales").count() == 0
+    assert [(r["stage"], r["status"]) for r in spark.read.parquet(zones.log).collect()] == [("land", "failed")]
+
+
+def test_repeated_backfill_runs_no_date(spark, scratch):
+    root = data_dir("0.001")
+    assert batch.backfill(spark, root, scratch).count() > 0
+    assert batch.backfill(spark, root, scratch).count() == 0
+
+
+def test_fact_load_numbers_every_new_line_in_time_order(spark):
+    root = data_dir("0.001")
+    facts = load_fact_sales(spark, root)
+    rows = facts.orderBy("transaction_id").select("transaction_id", "invoice_date").collect()
+    start = tables.fact_sales(spark, root).agg(F.max("transaction_id")).first()[0]
+    assert [r[0] for r in rows] == list(range(start + 1, start + 1 + len(rows))) and rows
+    assert [r[1] for r in rows] == sorted(r[1] for r in rows)
+
+
+def test_load_time_does_not_depend_on_the_local_zone(spark, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        assert spark.range(1).select(load_time(AT).cast("string")).first()[0] == "2026-03-02 02:00:00"
+    finally:
+        monkeypatch.undo()
+        time.tzset()

@@ -13,6 +13,7 @@ from tillhouse.functions.casts import (
     parse_timestamp,
     round_price,
     trim_text,
+    wall_time,
 )
 
 __all__ = [
@@ -28,4 +29,5 @@ __all__ = [
     "parse_timestamp",
     "round_price",
     "trim_text",
+    "wall_time",
 ]

@@ -7,6 +7,8 @@ parse becomes null instead of failing the job.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -104,3 +106,9 @@ def ascending_nulls_last(*cols: Column | str) -> Column:
         fields.append(col.isNull().alias(f"n{i}"))
         fields.append(col.alias(f"v{i}"))
     return F.struct(*fields)
+
+
+def wall_time(at: _dt.datetime | None) -> Column:
+    """A zoneless timestamp literal.  It is passed as text, since Spark reads a
+    Python datetime in the time zone of the machine that runs the script."""
+    return F.lit(None if at is None else at.isoformat(sep=" ")).cast("timestamp_ntz")

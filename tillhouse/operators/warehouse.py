@@ -19,9 +19,8 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.window import Window
 
-from tillhouse.functions import ascending_nulls_last, integer_part
+from tillhouse.functions import ascending_nulls_last, integer_part, wall_time
 from tillhouse.operators.joins import join_small, null_safe_on
 from tillhouse.schema import STAR_SCHEMA
 from tillhouse.session import checkpoint_root, path_exists
@@ -79,7 +78,7 @@ def append_jdbc(rows: DataFrame, url: str, table: str, properties: dict | None =
 def load_time(at: _dt.datetime | None = None) -> Column:
     """The load time as a zoneless timestamp (fixed when ``at`` is given)."""
     if at is not None:
-        return F.lit(at).cast("timestamp_ntz")
+        return wall_time(at)
     return F.current_timestamp().cast("timestamp_ntz")
 
 
@@ -112,7 +111,8 @@ def pick_product(lines: DataFrame, by: list[str]) -> DataFrame:
 
 
 def storable_product(max_code_length: int = 50) -> Column:
-    return (F.length("stock_code") <= max_code_length) & F.col("unit_price").isNotNull()
+    """Whether the product dimension can hold a line's code and price."""
+    return (F.length("stock_code") <= max_code_length) & F.col("unit_price").try_cast("decimal(10,2)").isNotNull()
 
 
 def new_customers(clean: DataFrame, stored: DataFrame, at: _dt.datetime | None = None) -> DataFrame:
@@ -135,10 +135,10 @@ def new_customers(clean: DataFrame, stored: DataFrame, at: _dt.datetime | None =
 def new_products(clean: DataFrame, stored: DataFrame, max_code_length: int = 50) -> DataFrame:
     """Products of the clean lines not yet in the dimension, described by
     their latest line (nulls last, ties to the smallest price, then the
-    smallest description).  Codes too long for the key column, and prices too
-    large for decimal(10,2), are left for the bounds report."""
-    lines = clean.select("stock_code", "invoice_date", "unit_price", "description").where(F.col("stock_code").isNotNull())
-    picked = pick_product(lines, ["stock_code"]).where(storable_product(max_code_length))
+    smallest description).  Lines whose code is too long for the key column, or
+    whose price is too large for decimal(10,2), are left for the bounds report."""
+    lines = clean.select("stock_code", "invoice_date", "unit_price", "description").where(storable_product(max_code_length))
+    picked = pick_product(lines, ["stock_code"])
     keys = stored.select("stock_code")
     return join_small(picked, keys, ["stock_code"], "left_anti")
 
@@ -177,25 +177,26 @@ def assign_ids(
     """Give each row a distinct id above ``start_after`` that increases with
     ``order_cols``.
 
-    A global row number would move every row to one task.  Instead the rows
-    are counted per ``order_cols`` value (a table as small as the number of
-    distinct values, such as sale minutes), a running sum over that table
-    gives each value its offset, and a row number within each value adds the
-    rest.  The result is deterministic, so a retried task assigns the same
-    ids.
+    A global row number would move every row to one task.  Instead the rows are
+    sorted by range over all tasks, and each task's rows are numbered after those
+    of the tasks before it.  Ranges take the ``tiebreak`` columns into account, so
+    a busy sale minute is split too.  Places are written to the checkpoint folder:
+    a retried task gives the same ids.
     """
+    spark = rows.sparkSession
+    checkpoint_root(spark)
     order = [order_cols] if isinstance(order_cols, str) else list(order_cols)
-    tiebreak = tiebreak or []
-    counts = rows.groupBy(*order).agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        *order,
-        F.sum("_n").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)).alias("_offset"),
-    ).fillna(0, ["_offset"])
-    joined = join_small(rows, offsets, order)
-    within = F.row_number().over(Window.partitionBy(*order).orderBy(*[F.col(c).asc_nulls_first() for c in tiebreak]))
-    return joined.withColumn("transaction_id", (F.lit(int(start_after)) + F.col("_offset") + within).cast("bigint")).drop(
-        "_offset"
-    )
+    by = [F.col(c).asc_nulls_first() for c in [*order, *(tiebreak or [])]]
+    # The lower 33 bits of this number are a row's place in its task, those above are the task.
+    placed = rows.repartitionByRange(*by).sortWithinPartitions(*by).withColumn("_at", F.monotonically_increasing_id())
+    placed = placed.withColumn("_task", F.shiftright("_at", 33)).checkpoint()
+    starts, before = [], int(start_after)
+    for task, size in sorted(tuple(r) for r in placed.groupBy("_task").count().collect()):
+        starts.append((task, before))
+        before += size
+    joined = placed.join(F.broadcast(spark.createDataFrame(starts, "_task long, _start long")), "_task")
+    place = F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    return joined.withColumn("transaction_id", F.col("_start") + place + 1).drop("_at", "_task", "_start")
 
 
 def new_facts(

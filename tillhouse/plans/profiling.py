@@ -30,7 +30,7 @@ PROFILE_METRICS = [
 
 
 def _weighted(cond: Column) -> Column:
-    return F.sum(F.when(cond, F.col("_n")).otherwise(0)).cast("bigint")
+    return F.coalesce(F.sum(F.when(cond, F.col("_n")).otherwise(0)), F.lit(0)).cast("bigint")
 
 
 def profile_lines(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -44,10 +44,10 @@ def profile_lines(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
     by = by or []
     groups = lines.groupBy(*by, *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
     return groups.groupBy(*by).agg(
-        F.sum("_n").cast("bigint").alias("total_rows"),
+        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
         _weighted(as_number("quantity") < 0).alias("negative_quantity"),
         _weighted(F.col("customer_id").isNull()).alias("missing_customer"),
-        F.sum(F.col("_n") - 1).cast("bigint").alias("duplicate_rows"),
+        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
         F.count_distinct("country").alias("distinct_countries"),
         _weighted(as_number("price") < 0).alias("negative_price"),
     )

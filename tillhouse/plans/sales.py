@@ -21,6 +21,7 @@ from tillhouse.functions import (
     normalize_country,
     parse_timestamp,
     round_price,
+    wall_time,
 )
 from tillhouse.operators.joins import join_small, null_safe_on
 from tillhouse.operators.runs import carry_last, number_runs
@@ -122,7 +123,7 @@ def customer_rfm(spark: SparkSession, root: str) -> DataFrame:
     return per_customer.select(
         "customer_id",
         "last_purchase",
-        F.datediff(F.to_date(F.lit(as_of)), F.to_date("last_purchase")).cast("int").alias("recency_days"),
+        F.datediff(F.to_date(wall_time(as_of)), F.to_date("last_purchase")).cast("int").alias("recency_days"),
         "frequency",
         "monetary",
     )
