@@ -92,3 +92,24 @@ def test_pipeline_stages_keep_the_columns(spark):
         assert kept.columns == documents.columns and 0 < kept.count() <= before
     packed = corpus_pipeline.STAGES[-1][1](spark, kept, folder)
     assert packed.select("doc_id").distinct().count() == kept.count()
+
+
+def test_quality_does_not_depend_on_neighbouring_rows():
+    """Random bytes made up for the test, with rows longer than a block."""
+    rng = np.random.default_rng(4)
+    rows = [rng.integers(32, 127, n).astype(np.uint8) for n in (5, 0, 300, 1, 600_000, 0, 40, 262_144, 7)]
+    together = np.concatenate(rows)
+    offsets = np.concatenate(([0], np.cumsum([len(r) for r in rows])))
+    found = quality.features(together, offsets, quality.measure(together, offsets))
+    for row, own in zip(rows, found):
+        alone = np.array([0, len(row)])
+        assert np.allclose(own, quality.features(row, alone, quality.measure(row, alone))[0])
+        pairs = np.sqrt(np.bincount((row[:-1].astype(int) * 259 + row[1:]) * 40503 >> 4 & 1023, minlength=1024) / max(1, len(row) - 1))
+        assert np.isclose(own.sum(), pairs.sum() + len(quality.RULES))
+
+
+def test_quality_is_the_same_for_every_partitioning(spark, folder):
+    documents = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 3000")
+    first = quality.learn_quality(documents, 500)
+    again = quality.learn_quality(documents.repartition(7, "text").orderBy(F.desc("doc_id")), 500)
+    assert np.array_equal(first.weights, again.weights) and first.intercept == again.intercept

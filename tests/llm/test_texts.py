@@ -8,9 +8,10 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from tillhouse.llm import packing, pieces, repeated_passages, sharding, similar_texts, suffixes, token_counts, tokens
+from tillhouse.llm import packing, pieces, repeated_passages, sharding, similar_texts, suffixes, text, token_counts, tokens
 
 SCHEMA = "doc_id long, text string, lang string"
 
@@ -66,6 +67,25 @@ def test_repeated_passages_match_a_scan_of_all_strings(documents):
     assert all("�" not in t for t in texts.values())
 
 
+def test_long_texts_are_hashed_like_short_ones():
+    """Texts longer than a block and a slice, one of them a single word."""
+    rng = random.Random(8)
+    long = " ".join(rng.choices(["Ab", "c", "de\n", "für"], k=500_000)).encode()
+    rows = [b"x y", long, b"", b"z" * 700_000, b"a b c d"]
+    column = pa.array(rows)
+    assert sum(len(b) for b in text.slices(iter([pa.RecordBatch.from_arrays([column], ["text"])]))) == len(rows)
+    hashes, first = text.words(*text.flat(column))
+    known = {}
+    for row, (a, b) in zip(rows, zip(first[:-1], first[1:])):
+        own = row.lower().split()
+        assert len(own) == b - a
+        for word, value in zip(own, hashes[a:b].tolist()):
+            assert known.setdefault(word, value) == value
+    assert len(set(known.values())) == len(known)
+    sets = text.shingle_sets(*text.flat(column), 2)
+    assert len(sets[1]) == len({tuple(long.lower().split()[k : k + 2]) for k in range(499_999)})
+
+
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80), (1, 50)])
 def test_similar_texts_match_all_pairs(documents, words, percent):
     sets = {}

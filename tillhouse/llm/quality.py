@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StructField, StructType
 
-from tillhouse.llm.text import LETTERS, flat, slices, spans, words
+from tillhouse.llm.text import BLOCK_BYTES, LETTERS, flat, slices, spans, words
 
 #: Documents that the scorer is fitted on, at most.
 EXAMPLES = 8000
@@ -46,7 +46,8 @@ _WORDY = LETTERS | ((np.arange(256) >= 48) & (np.arange(256) <= 57))
 def measure(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """What the rules look at, per row; texts too short for a rule give NaN."""
     sizes = np.diff(offsets)
-    total = lambda table: np.diff(np.concatenate(([0], np.cumsum(table[data])))[offsets])
+    running = lambda true: np.concatenate((np.zeros(1, np.int32), np.cumsum(true, dtype=np.int32)))
+    total = lambda table: np.diff(running(table[data])[offsets])
     hashes, first = words(data, offsets)
     n_words = np.diff(first)
     out = np.full((len(sizes), len(RULES)), np.nan)
@@ -54,9 +55,9 @@ def measure(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         out[:, RULE["symbols"]] = total(_SIGNS) / sizes
         out[:, RULE["capitals"]] = total(_CAPITALS) / total(_PLAIN)
     # A word has a letter or digit if the running number of such bytes grows in it.
-    inside = np.concatenate(([0], np.cumsum(_WORDY[data])))
+    inside = running(_WORDY[data])
     starts, ends = spans(data, offsets)
-    among = lambda true: np.diff(np.concatenate(([0], np.cumsum(true)))[first])
+    among = lambda true: np.diff(running(true)[first])
     with np.errstate(invalid="ignore", divide="ignore"):
         out[:, RULE["bare_signs"]] = among(inside[ends] == inside[starts]) / n_words
         out[:, RULE["tails"]] = among(_SIGNS[data[ends - 1]]) / n_words
@@ -101,12 +102,21 @@ def posterior(votes: np.ndarray, clean: float, chance: np.ndarray) -> np.ndarray
 
 
 def features(data: np.ndarray, offsets: np.ndarray, measures: np.ndarray) -> np.ndarray:
-    """Hashed features: how common each pair of neighbouring bytes is, and the
-    level of each measure."""
+    """Hashed features: how common each pair of neighbouring bytes is within the row, and
+    the level of each measure."""
     rows = len(offsets) - 1
-    pair = (data[:-1].astype(np.int64) * 259 + data[1:]) * 40503 >> 4 & (BUCKETS - 1)
-    row = np.repeat(np.arange(rows), np.diff(offsets))[: len(pair)]
-    counts = np.bincount(row * BUCKETS + pair, minlength=rows * BUCKETS).reshape(rows, BUCKETS)
+    counts = np.zeros(rows * BUCKETS, np.int64)
+    for at in range(0, len(data) - 1, BLOCK_BYTES):
+        part = data[at : at + BLOCK_BYTES + 1].astype(np.int64)
+        pair = (part[:-1] * 259 + part[1:]) * 40503 >> 4 & (BUCKETS - 1)
+        low, high = np.searchsorted(offsets, at, side="right") - 1, np.searchsorted(offsets, at + len(pair), side="right")
+        edges = np.clip(offsets[low : high + 1], at, at + len(pair))
+        place = np.repeat(np.arange(len(edges) - 1) * BUCKETS, np.diff(edges)) + pair[: edges[-1] - at]
+        whole = np.ones(len(place), bool)
+        whole[edges[(edges > at) & np.isin(edges, offsets)] - at - 1] = False  # pairs across a border
+        found = np.bincount(place[whole], minlength=(len(edges) - 1) * BUCKETS)
+        counts[low * BUCKETS : low * BUCKETS + len(found)] += found
+    counts = counts.reshape(rows, BUCKETS)
     x = np.sqrt(counts / np.maximum(counts.sum(axis=1, keepdims=True), 1))
     clean, junk = np.array(list(RULES.values())).T
     level = np.nan_to_num(np.clip((measures - clean) / (junk - clean), 0, 1) * 4, nan=5).astype(np.int64)
@@ -150,13 +160,15 @@ def learn_quality(documents: DataFrame, examples: int = EXAMPLES) -> Scorer:
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pattern", "rows"])
 
     counted = documents.select("text").mapInArrow(patterns, "pattern long, rows long")
-    found = np.array(counted.groupBy("pattern").agg(F.sum("rows")).collect(), np.int64).reshape(-1, 2)
+    found = np.array(sorted(counted.groupBy("pattern").agg(F.sum("rows")).collect()), np.int64).reshape(-1, 2)
     if not len(found):
         return Scorer(np.zeros(BUCKETS), 0.0)
     clean, chance = estimate(found[:, :1] // base % 3, found[:, 1])
-    picked = documents.select("doc_id", "text").orderBy(F.xxhash64("doc_id")).limit(examples)
+    # The ids are picked first, so that only the examples' texts leave their tasks.
+    picked = documents.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(examples)
+    texts = documents.select("doc_id", "text").join(F.broadcast(picked), "doc_id").groupBy("doc_id").agg(F.min("text").alias("text"))
     x, good = [], []
-    for batch in slices(iter(picked.select("text").toArrow().to_batches())):
+    for batch in slices(iter(texts.toArrow().sort_by("doc_id").select(["text"]).to_batches())):
         data, offsets = flat(batch.column("text"))
         measures = measure(data, offsets)
         x.append(features(data, offsets, measures).astype(np.float32))

@@ -34,6 +34,8 @@ LENGTH = 50
 ANCHOR = 16
 #: Bytes of input text per shard.
 SHARD_BYTES = 2 << 20
+#: Equal segments within so many bytes of text are settled before they reach a shard.
+SETTLED_BYTES = 4 << 20
 
 _RAW_VALUE = mix(np.arange(256, dtype=np.uint64) + np.uint64(77)) | np.uint64(1)
 
@@ -138,7 +140,7 @@ def _segment_rows(batches: Iterator[pa.RecordBatch], length: int, shards: int) -
     """Segments with shared anchors for their shards, as arrays per shard: doc_id, place
     in its text, size, and the compressed bytes.  A row without bytes holds ranges
     that are already known to repeat."""
-    for number, batch in enumerate(slices(batches)):
+    for number, batch in enumerate(slices(batches, most=SETTLED_BYTES)):
         data, offsets = flat(batch.column("text"))
         anchor, row, start, end = segments(data, offsets, length)
         shared = [np.frombuffer(b"".join(parts), np.uint32) for parts in batch.column("anchors").to_pylist()]

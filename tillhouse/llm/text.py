@@ -1,19 +1,22 @@
 """Arrow text columns as flat byte arrays, and hashed words and shingles.
 
-Everything works on whole texts.  A batch is cut into slices of a few MB, so a
-task's memory does not grow with its input; one text longer than a slice is a
-slice of its own.
+Everything works on whole texts.  A batch is cut into slices of up to a MB, so a
+task's memory does not grow with its input.  A longer text is a slice of its own,
+and is hashed a block at a time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
+#: Bytes that are hashed at once.
+BLOCK_BYTES = 1 << 18
 
 #: White space that separates words: blank, tab, line feed, vertical tab, form feed, carriage return.
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -36,17 +39,19 @@ def mix(h: np.ndarray) -> np.ndarray:
 
 
 _BYTE_VALUE = mix(_LOWER.astype(np.uint64) + np.uint64(1)) | np.uint64(1)
-_powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    return tuple(np.cumprod(np.full(n, b, np.uint64), dtype=np.uint64) for b in (_BASE, _BASE_INVERSE))
+
+
+_block_powers = lru_cache(_powers)
 
 
 def powers_up_to(n: int) -> tuple[np.ndarray, np.ndarray]:
-    """At least n powers of an odd number and of its inverse modulo 2 ** 64, for hashes of byte ranges."""
-    size = max(1 << 16, 1 << max(0, n - 1).bit_length())
-    if size not in _powers:
-        _powers.clear()
-        ups = [np.full(size, b, np.uint64) for b in (_BASE, _BASE_INVERSE)]
-        _powers[size] = tuple(np.cumprod(u, dtype=np.uint64) for u in ups)
-    return _powers[size]
+    """At least n powers of an odd number and of its inverse modulo 2 ** 64, for hashes
+    of byte ranges.  Those for a block are kept."""
+    return _block_powers(BLOCK_BYTES + 1) if n <= BLOCK_BYTES + 1 else _powers(n)
 
 
 def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -60,22 +65,39 @@ def flat(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose texts hold a few MB, or a single longer text."""
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", most: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts hold up to ``most`` bytes, or a single longer text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)
-        group = np.cumsum(sizes, dtype=np.int64) // SLICE_BYTES
-        cuts = np.flatnonzero(np.diff(group)) + 1
-        for a, b in zip([0, *cuts], [*cuts, len(batch)]):
-            if b > a:
-                yield batch.slice(a, b - a)
-
-
-def spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
-    """Start and end of every word: a run of bytes for which ``word_bytes`` is true
-    (by default all but white space), within one row."""
-    if not len(data):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+        ends, at = np.cumsum(sizes, dtype=np.int64), 0
+        while at < len(batch):
+            held = ends[at - 1] if at else 0
+            end = max(at + 1, int(np.searchsorted(ends, held + most, side="right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
+def _blocks(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Position, bytes and row offsets of parts that no word crosses, a block long or as
+    long as a single word."""
+    at = 0
+    while at < len(data):
+        end = at + BLOCK_BYTES
+        while end < len(data):
+            row = int(offsets[np.searchsorted(offsets, end, side="right") - 1])
+            gaps = np.flatnonzero(~word_bytes[data[at:end]])
+            cut = max(row, at + int(gaps[-1]) + 1 if len(gaps) else at)
+            if cut > at:
+                end = cut
+                break
+            end += end - at
+        end = min(end, len(data))
+        low, high = np.searchsorted(offsets, at), np.searchsorted(offsets, end, side="right")
+        yield at, data[at:end], offsets[low:high] - at
+        at = end
+
+
+def _spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     inside = word_bytes[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = True
@@ -83,6 +105,16 @@ def spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = _IS_WO
     return np.flatnonzero(inside & (~before | edge[:-1])), np.flatnonzero(inside & (~after | edge[1:])) + 1
 
 
+def spans(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of every word: a run of bytes for which ``word_bytes`` is true
+    (by default all but white space), within one row."""
+    found = [(np.zeros(0, np.int64),) * 2]
+    for at, part, rows in _blocks(data, offsets, word_bytes):
+        starts, ends = _spans(part, rows, word_bytes)
+        found.append((starts + at, ends + at))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
 def words(data: np.ndarray, offsets: np.ndarray, word_bytes: np.ndarray = _IS_WORD) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word, A-Z lower-cased, and the number of words before each row."""
     hashes, first = word_starts(data, offsets, (), word_bytes)
@@ -94,16 +126,20 @@ def word_starts(
 ) -> tuple[np.ndarray, np.ndarray]:
     """As ``words``, with a row of hashes for the first bytes of every word per
     length, 0 where the word is not longer, and a last row for the whole words."""
-    starts, ends = spans(data, offsets, word_bytes)
-    up, down = powers_up_to(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE_VALUE[data] * up[: len(data)], out=sums[1:])
-    hashes = np.zeros((len(lengths) + 1, len(starts)), np.uint64)
-    for k, length in enumerate(lengths):
-        at = np.flatnonzero(ends - starts > length)
-        hashes[k, at] = mix((sums[starts[at] + length] - sums[starts[at]]) * down[starts[at]])
-    hashes[-1] = mix((sums[ends] - sums[starts]) * down[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    found, places = [np.zeros((len(lengths) + 1, 0), np.uint64)], [np.zeros(0, np.int64)]
+    for at, part, rows in _blocks(data, offsets, word_bytes):
+        starts, ends = _spans(part, rows, word_bytes)
+        up, down = powers_up_to(len(part) + 1)
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTE_VALUE[part] * up[: len(part)], out=sums[1:])
+        hashes = np.zeros((len(lengths) + 1, len(starts)), np.uint64)
+        for k, length in enumerate(lengths):
+            longer = np.flatnonzero(ends - starts > length)
+            hashes[k, longer] = mix((sums[starts[longer] + length] - sums[starts[longer]]) * down[starts[longer]])
+        hashes[-1] = mix((sums[ends] - sums[starts]) * down[starts])
+        found.append(hashes)
+        places.append(starts + at)
+    return np.concatenate(found, axis=1), np.searchsorted(np.concatenate(places), offsets)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:

@@ -12,8 +12,11 @@ import os
 import re
 from functools import lru_cache
 
-#: Words a worker remembers, some 200 bytes each; beyond that it starts afresh.
-REMEMBERED_WORDS = 900_000
+#: Bytes of words and ids that a worker remembers, with what Python needs to hold them.
+#: When half of them are new, those not met since are forgotten.
+REMEMBERED_BYTES = 96 << 20
+#: What Python needs besides for each remembered word.
+_WORD_OVERHEAD = 190
 
 # The split pattern of the tokenizer for lower-cased Latin-1 text: contractions,
 # letters, single digits, other signs.
@@ -52,18 +55,28 @@ class WordIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.held = 0
+
+    def _keep(self, word: str, ids: bytes) -> None:
+        self.known[word] = ids
+        self.held += _WORD_OVERHEAD + len(word) + len(ids)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         split = [split_words(t.decode("utf-8", "replace")) for t in texts]
-        if len(self.known) > REMEMBERED_WORDS:
-            self.known.clear()
-        known = self.known
-        new = list({w for words in split for w in words if w not in known})
+        if self.held > REMEMBERED_BYTES // 2:
+            self.known, self.older, self.held = {}, self.known, 0
+        known, older, new = self.known, self.older, []
+        for word in {w for words in split for w in words if w not in known}:
+            if word in older:
+                self._keep(word, older[word])
+            else:
+                new.append(word)
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False)):
-                known[word] = b"".join([i.to_bytes(4, "little") for i in found.ids])
+                self._keep(word, b"".join([i.to_bytes(4, "little") for i in found.ids]))
         return [b"".join([known[w] for w in words]) for words in split]
 
 
