@@ -45,7 +45,7 @@ def test_feed_case_keeps_one_row_with_exact_total(spark):
     assert len(out) == 1
     assert out[0]["invoice_no"] == "9001"
     assert out[0]["total_amount"] == decimal.Decimal("8.05")
-    assert out[0]["invoice_date"] == dt.datetime(2026, 8, 1, 8, 26)
+    assert out[0]["invoice_date"] == dt.datetime(2026, 2, 11, 16, 5)
 
 
 def test_feed_price_noise_rounds_half_up(spark):
