@@ -82,8 +82,8 @@ def test_long_texts_are_hashed_like_short_ones():
         for word, value in zip(own, hashes[a:b].tolist()):
             assert known.setdefault(word, value) == value
     assert len(set(known.values())) == len(known)
-    sets = text.shingle_sets(*text.flat(column), 2)
-    assert len(sets[1]) == len({tuple(long.lower().split()[k : k + 2]) for k in range(499_999)})
+    own = long.lower().split()
+    assert len(text.shingle_sets(*text.flat(column), 2)[1]) == len(set(zip(own, own[1:])))
 
 
 @pytest.mark.parametrize("words, percent", [(3, 90), (5, 80), (1, 50)])

@@ -126,7 +126,15 @@ def word_starts(
 ) -> tuple[np.ndarray, np.ndarray]:
     """As ``words``, with a row of hashes for the first bytes of every word per
     length, 0 where the word is not longer, and a last row for the whole words."""
-    found, places = [np.zeros((len(lengths) + 1, 0), np.uint64)], [np.zeros(0, np.int64)]
+    hashes, starts, _ = located_words(data, offsets, lengths, word_bytes)
+    return hashes, np.searchsorted(starts, offsets)
+
+
+def located_words(
+    data: np.ndarray, offsets: np.ndarray, lengths: tuple[int, ...], word_bytes: np.ndarray = _IS_WORD
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of ``word_starts``, and where every word starts and ends."""
+    found = [(np.zeros((len(lengths) + 1, 0), np.uint64), *(np.zeros(0, np.int64),) * 2)]
     for at, part, rows in _blocks(data, offsets, word_bytes):
         starts, ends = _spans(part, rows, word_bytes)
         up, down = powers_up_to(len(part) + 1)
@@ -137,9 +145,18 @@ def word_starts(
             longer = np.flatnonzero(ends - starts > length)
             hashes[k, longer] = mix((sums[starts[longer] + length] - sums[starts[longer]]) * down[starts[longer]])
         hashes[-1] = mix((sums[ends] - sums[starts]) * down[starts])
-        found.append(hashes)
-        places.append(starts + at)
-    return np.concatenate(found, axis=1), np.searchsorted(np.concatenate(places), offsets)
+        found.append((hashes, starts + at, ends + at))
+    hashes, starts, ends = zip(*found)
+    return np.concatenate(hashes, axis=1), np.concatenate(starts), np.concatenate(ends)
+
+
+def cut_out(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """Byte ranges as a column of texts, A-Z lower-cased."""
+    sizes = ends - starts
+    offsets = np.concatenate(([0], np.cumsum(sizes)))
+    taken = _LOWER[data[np.arange(offsets[-1]) + np.repeat(starts - offsets[:-1], sizes)]]
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(taken)]
+    return pa.Array.from_buffers(pa.string(), len(starts), buffers)
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
