@@ -95,12 +95,14 @@ def compare_with_edits(documents: DataFrame) -> DataFrame:
     edited = F.concat(F.substring("text", F.lit(1), n_chars - half), F.substring("start", F.lit(1), half))
     both = texts.join(starts, "doc_id").select("doc_id", "text", edited.alias("edited"))
     sides = both.select("doc_id", F.posexplode(F.array("text", "edited")).alias("side", "text"))
-    prints = fingerprint(sides, ["doc_id", "side"]).checkpoint()
+    facts = both.select("doc_id", n_chars.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+    # One job for both, so that texts are shuffled once.
+    prints = fingerprint(sides, ["doc_id", "side"]).unionByName(facts, allowMissingColumns=True).checkpoint()
 
     none = F.lit("-" * DIGITS * SAMPLES * PARTS)
     side = lambda k, key, name: prints.where(F.col("side") == k).select(F.col("doc_id").alias(key), F.col("fingerprint").alias(name))
     found = (
-        both.select("doc_id", n_chars.cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"))
+        prints.where("side is null").select("doc_id", "n_chars", "edited_sha256")
         .join(order.select("doc_id", "next_id"), "doc_id")
         .join(side(0, "doc_id", "fingerprint"), "doc_id", "left")
         .join(side(1, "doc_id", "edited_fingerprint"), "doc_id", "left")
