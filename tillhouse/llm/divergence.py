@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.text import LETTERS, cut_out, flat, located_words, slices
+from tillhouse.llm import buckets
+from tillhouse.llm.text import LETTERS, cut_out, flat, located_words, mix, name_hash, slices
 from tillhouse.session import checkpoint_root
 
 #: A term is kept if so many documents of its language have it.
@@ -39,8 +40,21 @@ COMBINED_ROWS = 1_000_000
 _GROUP = ["lang", "source"]
 
 
-def term_counts(documents: DataFrame) -> DataFrame:
-    """lang, source, term, n (occurrences) and docs (documents with it)."""
+def _hashed_terms(batch: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+    """Of every term in the texts: a hash that includes the language, row, start and end."""
+    data, offsets = flat(batch.column("text"))
+    hashes, starts, ends = located_words(data, offsets, (), LETTERS)
+    row = np.searchsorted(offsets, starts, side="right") - 1
+    langs = batch.column("lang").dictionary_encode()
+    lang = np.array([name_hash(name) for name in langs.dictionary.to_pylist()], np.uint64)
+    return mix(hashes[0] ^ lang[langs.indices.to_numpy()[row]]), row, starts, ends
+
+
+def term_counts(documents: DataFrame, least: int) -> DataFrame:
+    """lang, source, term, n (occurrences) and docs (documents with it) of all terms that
+    occur ``least`` times in their language, and some others."""
+    bitmap = buckets.frequent(documents, least, lambda batch: _hashed_terms(batch)[:1])
+    frequent = documents.sparkSession.sparkContext.broadcast(bitmap)
 
     def combine(parts: list[pa.Table]) -> pa.Table:
         found = pa.concat_tables(parts).group_by([*_GROUP, "term"]).aggregate([("n", "sum"), ("docs", "sum")])
@@ -49,7 +63,7 @@ def term_counts(documents: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, rows = [], 0
         for batch in slices(batches, most=4 << 20):
-            parts.append(_count_terms(batch))
+            parts.append(_count_terms(batch, frequent.value))
             rows += len(parts[-1])
             if rows > COMBINED_ROWS:
                 parts = [combine(parts)]
@@ -64,24 +78,25 @@ def term_counts(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(count, schema).groupBy(*_GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
-def _count_terms(batch: pa.RecordBatch) -> pa.Table:
-    data, offsets = flat(batch.column("text"))
-    hashes, starts, ends = located_words(data, offsets, (), LETTERS)
+def _count_terms(batch: pa.RecordBatch, frequent: np.ndarray) -> pa.Table:
+    found = _hashed_terms(batch)
+    kept = buckets.has(frequent, found[0])
+    hashes, row, starts, ends = (column[kept] for column in found)
     # Rows of one source are numbered in a row, so that sorting by term and row keeps them together.
     keys = pc.binary_join_element_wise(batch.column("lang"), batch.column("source"), "\0").dictionary_encode().indices.to_numpy()
     by_source = np.argsort(keys, kind="stable")
     number = np.empty(len(keys), np.int64)
     number[by_source] = np.arange(len(keys))
-    row = number[np.searchsorted(offsets, starts, side="right") - 1]
-    order = np.lexsort((row, hashes[0]))
-    term, row = hashes[0][order], row[order]
+    row = number[row]
+    order = np.lexsort((row, hashes))
+    term, row = hashes[order], row[order]
     source = keys[by_source][row]
     new_term = np.append(True, term[1:] != term[:-1])[: len(term)]
     new = new_term | np.append(True, source[1:] != source[:-1])[: len(term)]
     at = np.flatnonzero(new)
     in_row = np.cumsum(new_term | np.append(True, row[1:] != row[:-1])[: len(term)])
     docs = np.diff(np.append(in_row[at], in_row[-1] + 1 if len(in_row) else 0)) if len(at) else at
-    columns = [*(batch.column(c).take(pa.array(by_source[row[at]])) for c in _GROUP), cut_out(data, starts[order[at]], ends[order[at]])]
+    columns = [*(batch.column(c).take(pa.array(by_source[row[at]])) for c in _GROUP), cut_out(flat(batch.column("text"))[0], starts[order[at]], ends[order[at]])]
     return pa.table([*columns, pa.array(np.diff(np.append(at, len(term)))), pa.array(docs)], [*_GROUP, "term", "n", "docs"])
 
 
@@ -155,7 +170,7 @@ def audit_sources(documents: DataFrame, least_documents: int = LEAST_DOCUMENTS,
     """
     checkpoint_root(documents.sparkSession)
     texts = documents.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in (*_GROUP, "text")))
-    counts = term_counts(texts).checkpoint()
+    counts = term_counts(texts, least_documents).checkpoint()
     kept = counts.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("all_n")).where(F.col("docs") >= least_documents)
     # Terms of like frequency share blocks.
     kept = kept.withColumn("frequency", F.floor(2 * F.log2("all_n")).cast("int"))

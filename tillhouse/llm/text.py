@@ -7,6 +7,7 @@ and is hashed a block at a time.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -38,6 +39,11 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
+def name_hash(name: str) -> int:
+    """64 bits that stand for a name, such as a language."""
+    return int.from_bytes(hashlib.blake2b(name.encode(), digest_size=8).digest(), "little")
+
+
 _BYTE_VALUE = mix(_LOWER.astype(np.uint64) + np.uint64(1)) | np.uint64(1)
 
 
