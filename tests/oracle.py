@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["invoice_lines", "pos_lines", "dim_customers", "dim_products", "fact_sales", "batch_runs"]
+TABLES = ["invoice_lines", "pos_lines", "dim_customers", "dim_products", "fact_sales", "batch_runs", "followup_lines", "export_manifest", "list_prices"]
 
 
 def data_dir(sf: str) -> str:

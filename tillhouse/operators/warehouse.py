@@ -209,7 +209,7 @@ def new_facts(
     ``start_after`` increasing with invoice_date, and the load time.  The
     candidates are materialised once, since numbering reads them twice."""
     checkpoint_root(clean.sparkSession)
-    fresh = not_in_facts(fact_candidates(clean), facts).checkpoint(eager=True)
+    fresh = not_in_facts(fact_candidates(clean), facts).checkpoint()
     ided = assign_ids(fresh, start_after, "invoice_date", ["invoice_no", "stock_code", "customer_id", "_customer_text"])
     return ided.select(
         "transaction_id",
