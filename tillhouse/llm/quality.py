@@ -136,12 +136,15 @@ class Scorer:
 
 
 def fit_scorer(x: np.ndarray, clean: np.ndarray, steps: int = 400, ridge: float = 1e-4) -> Scorer:
-    """Logistic regression on soft labels, by gradient descent (Adam)."""
+    """Logistic regression on soft labels, by gradient descent (Adam).
+
+    Products are taken in the precision of ``x``, so that it is never copied.
+    """
     theta, n = np.zeros(x.shape[1] + 1), max(1, len(x))
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     for step in range(1, steps + 1):
-        off = (1 / (1 + np.exp(-np.clip(x @ theta[:-1] + theta[-1], -50, 50))) - clean) / n
-        slope = np.append(x.T @ off + ridge * theta[:-1], off.sum())
+        off = (1 / (1 + np.exp(-np.clip(x @ theta[:-1].astype(x.dtype) + theta[-1], -50, 50))) - clean) / n
+        slope = np.append(off.astype(x.dtype) @ x + ridge * theta[:-1], off.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         theta -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-9)
     return Scorer(theta[:-1], float(theta[-1]))
