@@ -150,6 +150,17 @@ def test_pieces_are_those_of_the_library_and_decode_again(spark, documents):
     assert dict(pieces.decode_pieces(encoded, path).collect()) == {i: t or "" for i, t, _ in some_texts()}
 
 
+def test_pieces_of_odd_texts_are_those_of_the_library():
+    """Random texts made up for the test: runs of blanks, marks, characters without a piece."""
+    from sentencepiece import SentencePieceProcessor
+
+    path = tokenizer("piece_bpe_32k.model")
+    library, own, rng = SentencePieceProcessor(model_file=path), pieces.piece_transducer(path), random.Random(3)
+    letters = [chr(i) for i in range(1, 0x250)] + list("   ▁  eeaaiittnnsshhrr12") * 12 + ["😀", "\u0301"]
+    for text in ["".join(rng.choices(letters, k=rng.randint(0, 25))) for _ in range(3000)] + ["x" * 20_000 + "ab" * 9000]:
+        assert np.frombuffer(own.encode(text), np.int32).tolist() == library.encode(text)
+
+
 def test_token_counts_match_greedy_matching(documents):
     counter = token_counts.PieceCounter([bytes([b]) for b in range(256)] + [b"an", b"ant", b"torque", b"tor", b"queb", b"est"])
     known = {b"an", b"ant", b"torque", b"tor", b"queb", b"est"}

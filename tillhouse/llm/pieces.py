@@ -1,15 +1,16 @@
 """Encode texts with a SentencePiece model file, and decode them again.
 
-The model is compiled into one weighted transducer: the normaliser writes each
-blank as a mark and puts one before the text; pieces are arcs over characters;
-a character without a piece has an arc that writes its bytes.  Composing it with
-a text gives a lattice whose shortest path (sums along a path, the minimum over
-paths) is the segmentation.
+The model is compiled into one weighted transducer over characters.  It joins
+three: the normaliser, which reads a blank as a mark; the pieces, as a trie whose
+arcs write an id where a piece ends, at no weight; and byte fallback, an arc of
+weight 1 that writes the bytes of any character.  Composing it with a text gives a
+lattice of positions, and the path of least weight (sums along a path, the minimum
+over paths) is the segmentation.
 
 In a byte-pair model a piece may only follow another if merging would have kept
 the boundary between them; other arcs weigh infinitely much.  A prefix then has
-just one path of finite weight, so one state per position is enough, and the ids
-are those of the ``sentencepiece`` library.  No piece holds a mark after another
+just one path of pieces, so one state per position is enough, and the ids are
+those of the ``sentencepiece`` library.  No piece holds a mark after another
 character, so a text falls apart before its marks, and repeated words are
 composed once per worker.
 """
@@ -31,12 +32,27 @@ from pyspark.sql import functions as F
 from tillhouse.llm.text import slices
 
 MARK = "▁"
-WORDS = re.compile(f"{MARK}+[^{MARK}]*|[^{MARK}]+")
+WORDS = re.compile(f"[{MARK} ]+[^{MARK} ]*")
+#: What the normaliser changes.
+NORMAL = {" ": MARK}
+
+BYTES_WEIGHT = 1
+
+#: A model that encodes this text otherwise has another normaliser or another way to choose pieces.
+PROBE = "  Two  words,\ttwo\u00a0lines\n \uff21\ufb01 e\u0301 1234 \u2581 internationalisation "
 
 #: Words a worker remembers; beyond that it starts afresh.
 REMEMBERED_WORDS = 400_000
 
 
+def _words(text: str) -> list[str]:
+    """A text cut before its runs of blanks and marks, each word without the first of its run."""
+    marked = " " + text
+    if "  " in marked or MARK in marked:
+        return [word[1:] for word in WORDS.findall(marked)]
+    return text.split(" ")
+
+
 class PieceTransducer:
     """Text to ids and back for a byte-pair SentencePiece model with byte fallback."""
 
@@ -53,12 +69,30 @@ class PieceTransducer:
         self.id = {self.text[i]: i for i in ids if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))}
         if len(self.byte_id) < 256 or any(MARK in p.lstrip(MARK) for p in self.id):
             raise ValueError("this encoder needs byte fallback and pieces with marks at the start only")
-        self.longest = max(map(len, self.id))
         order = sorted(self.id.values(), key=lambda i: (-model.get_score(i), i))
         self.rank = {i: r for r, i in enumerate(order)}
         self.halves = {i: self._last_merge(self.text[i]) for i in order}
         self.keeps: dict[tuple[int, int], bool] = {}
         self.known: dict[str, bytes] = {}
+        self.arcs = self._compile()
+        if np.frombuffer(self.encode(PROBE), np.int32).tolist() != model.encode(PROBE):
+            raise ValueError("this encoder needs a byte-pair model that changes nothing but blanks")
+
+    def _compile(self) -> dict:
+        """The arcs of the first state: per character read, the arcs of the next state and
+        the id written, -1 for none."""
+        first: dict = {}
+        for piece, i in self.id.items():
+            arcs = first
+            for char in piece[:-1]:
+                arcs = arcs.setdefault(char, ({}, -1))[0]
+            arcs[piece[-1]] = (arcs.get(piece[-1], ({}, -1))[0], i)
+        waiting = [first]
+        while waiting:  # read what the normaliser reads
+            arcs = waiting.pop()
+            waiting += [after for after, _ in arcs.values()]
+            arcs.update({char: arcs[normal] for char, normal in NORMAL.items() if normal in arcs})
+        return first
 
     def _last_merge(self, text: str) -> tuple[int, int] | None:
         """The two pieces that merging joins last to make a piece; None for one character."""
@@ -100,50 +134,41 @@ class PieceTransducer:
         return kept
 
     def _shortest_path(self, word: str) -> bytes:
-        """The ids on the only path of finite weight through the lattice of a word.
-
-        Long arcs are tried first; as a prefix has one path only, a position that
-        led nowhere need not be entered again.
-        """
-        find, keeps, n = self.id.get, self.keeps, len(word)
-        path, ends, dead = [-1], [0], set()  # -1: the start, or a character written as bytes
-        end = min(n, self.longest)
-        while ends[-1] < n:
-            start, before = ends[-1], path[-1]
-            while end > start:
-                piece = find(word[start:end])
-                if piece is not None and end not in dead:
-                    kept = keeps.get((before, piece))
-                    if self.may_follow(before, piece) if kept is None else kept:
-                        break
-                end -= 1
-            else:
-                if word[start] in self.id or start + 1 in dead:
-                    dead.add(start)
-                    end = ends.pop() - 1
-                    path.pop()
-                    continue
-                piece, end = -1, start + 1
-            path.append(piece)
-            ends.append(end)
-            end = min(n, end + self.longest)
-        ids = array("i")
-        for k in range(1, len(path)):
-            if path[k] >= 0:
-                ids.append(path[k])
+        """The ids on the lightest path through the lattice of a word."""
+        first, keeps, n = self.arcs, self.keeps, len(word)
+        weight: list[float] = [0] + [inf] * n
+        piece, origin = [-1] * (n + 1), [0] * (n + 1)  # of the last arc; -1: the start, or bytes
+        for start in range(n):  # every position is reached, if only by bytes
+            before, so_far, arcs, end = piece[start], weight[start], first, start
+            while end < n and (arc := arcs.get(word[end])):
+                arcs, own = arc
+                end += 1
+                if own >= 0 and so_far < weight[end]:
+                    kept = keeps.get((before, own))
+                    if self.may_follow(before, own) if kept is None else kept:
+                        weight[end], piece[end], origin[end] = so_far, own, start
+            if so_far + BYTES_WEIGHT < weight[start + 1]:
+                weight[start + 1], piece[start + 1], origin[start + 1] = so_far + BYTES_WEIGHT, -1, start
+        ids, end = array("i"), n
+        while end:
+            if piece[end] >= 0:
+                ids.append(piece[end])
             else:
-                ids.extend([self.byte_id[b] for b in word[ends[k - 1] : ends[k]].encode()])
+                char = word[end - 1]
+                ids.extend([self.byte_id[b] for b in reversed(NORMAL.get(char, char).encode())])
+            end = origin[end]
+        ids.reverse()
         return ids.tobytes()
 
     def encode(self, text: str) -> bytes:
         """The ids as native 32-bit integers."""
         if not text:
             return b""
-        words, known = WORDS.findall(MARK + text.replace(" ", MARK)), self.known
+        words, known = _words(text), self.known
         if len(known) > REMEMBERED_WORDS:
             known.clear()
         for word in set(words).difference(known):
-            known[word] = self._shortest_path(word)
+            known[word] = self._shortest_path(MARK + word)
         return b"".join([known[w] for w in words])
 
     def decode(self, ids: list[int]) -> str:
