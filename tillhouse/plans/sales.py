@@ -364,8 +364,11 @@ def monthly_sales_with_history(spark: SparkSession, root: str) -> DataFrame:
 def price_outliers(spark: SparkSession, root: str, k: float = 10.0) -> DataFrame:
     """Clean lines sold above k times or below 1/k of their product's median
     unit price.  The exact median keeps a count per distinct price, which
-    stays small per product, and merges map-side."""
+    stays small per product, and merges map-side.  The lines are read for the
+    medians and again for the join, so they are cleaned once and written."""
+    checkpoint_root(spark)
     clean = clean_transactions(spark, root).where(F.col("stock_code").isNotNull())
+    clean = clean.select("invoice_no", "stock_code", "customer_id", "unit_price").checkpoint()
     medians = clean.groupBy("stock_code").agg(F.median("unit_price").alias("median_price"))
     joined = join_small(clean, medians, ["stock_code"])
     return joined.where(
