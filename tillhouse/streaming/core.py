@@ -3,19 +3,21 @@
 Landed lines arrive as Parquet files in landing order; each micro-batch may
 carry several landings, and every rule that depends on arrival order is
 evaluated on ``landed_at`` inside the batch, so results do not depend on how
-landings are grouped into batches.
+landings are grouped into batches.  A landing must arrive whole.
 
-Jobs keep their state in durable tables written per micro-batch under
-``<state>/batch_id=<n>``.  A batch overwrites its own folder, and reads state
-only from earlier batches, so a retried batch gives the same result, and a
-restart resumes from the streaming checkpoint without writing a row twice.
+What a job has to remember of keys and customers lives in Spark's state store,
+as a streaming aggregation in update mode.  Each micro-batch writes what it
+changed under ``<out>/batch_id=<n>`` and overwrites only its own folder, so a
+retried batch gives the same result, and a restart resumes from the streaming
+checkpoint without writing a row twice.  The number of state partitions is that
+of ``spark.sql.shuffle.partitions`` when a stream first starts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,14 +30,25 @@ LANDING_SCHEMA = T.StructType(
 )
 
 
-def landing_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of landed lines from Parquet files appearing under ``path``,
-    oldest files first."""
-    return (
-        spark.readStream.schema(LANDING_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+    oldest files first.  A micro-batch takes all new files, or at most
+    ``files_per_batch``, where every landing is one file."""
+    reader = spark.readStream.schema(LANDING_SCHEMA)
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(path)
+
+
+def with_clock(stream: DataFrame) -> DataFrame:
+    """Add ``_clock``, which stands still within a micro-batch, retries included."""
+    return stream.withColumn("_clock", F.current_timestamp())
+
+
+def first_seen() -> Column:
+    """In an aggregation of rows with a clock: whether a group's first row came
+    in this micro-batch."""
+    return F.min("_clock") == F.max("_clock")
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
@@ -43,21 +56,29 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
-    """Rows written by earlier micro-batches (all when ``before`` is None),
-    with their ``batch_id``."""
+def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """Rows written by all micro-batches, with their ``batch_id``."""
     full = T.StructType([*schema.fields, T.StructField("batch_id", T.LongType())])
     if not path_exists(spark, root):
         return spark.createDataFrame([], full)
-    df = spark.read.schema(full).option("basePath", root).parquet(root)
-    return df if before is None else df.where(F.col("batch_id") < before)
+    return spark.read.schema(full).option("basePath", root).parquet(root)
+
+
+def read_batch(spark: SparkSession, root: str, schema: T.StructType, batch_id: int) -> DataFrame:
+    """Rows written by one micro-batch; none before the first."""
+    if batch_id < 0:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{root.rstrip('/')}/batch_id={batch_id}")
 
 
-def run_to_end(stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, name: str):
-    """Process every available landing, then stop; progress is kept in
-    ``checkpoint``, so a later run continues where this one ended."""
+def run_to_end(
+    stream: DataFrame, process: Callable[[DataFrame, int], None], checkpoint: str, name: str, mode: str = "append"
+):
+    """Process every available landing, then stop; progress and state are kept
+    in ``checkpoint``, so a later run continues where this one ended."""
     query = (
         stream.writeStream.queryName(name)
+        .outputMode(mode)
         .foreachBatch(process)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
