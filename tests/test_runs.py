@@ -1,8 +1,10 @@
 """Run numbering when one group dominates and spans many partitions."""
 
+import datetime as dt
 import random
 
-from tillhouse.operators.runs import number_runs
+from tillhouse.operators.joins import fits_broadcast
+from tillhouse.operators.runs import carry_last, number_runs
 
 
 def test_runs_of_a_hot_group_match_a_sequential_scan(spark):
@@ -31,8 +33,6 @@ def test_runs_of_a_hot_group_match_a_sequential_scan(spark):
 
 
 def test_carry_last_over_a_hot_group_matches_a_sequential_scan(spark):
-    from tillhouse.operators.runs import carry_last
-
     rnd = random.Random(5)
     rows = []
     for g, n in [("hot", 3000)] + [(f"g{k}", rnd.randint(1, 12)) for k in range(15)]:
@@ -82,3 +82,20 @@ def test_cancellations_match_a_window_over_each_customer_product(spark):
     mine = got.select("cancel_invoice", "stock_code", "customer_id", "cancelled_at", "cancelled_units", "sale_invoice")
     assert mine.count() == want.count() > 0
     assert mine.exceptAll(want).count() == 0
+
+
+def test_any_year_can_be_scanned(spark):
+    rows = [("a", "x", dt.datetime(y, 1, 2, 3, 4, 5, 678901), y % 2 == 0) for y in (1600, 2023, 2024, 2300, 9999)]
+    table = spark.createDataFrame(rows, "g string, v string, at timestamp_ntz, hit boolean")
+    numbered = number_runs(table, ["g"], ["at"], "v")
+    assert [r["at"] for r in numbered.orderBy("at").collect()] == [r[2] for r in rows]
+    assert numbered.where("_start").count() == 1
+    carried = carry_last(table, ["g", "v"], ["at"], "hit", ["at"]).orderBy("at").collect()
+    assert [r["_last_at"].year for r in carried] == [1600, 1600, 2024, 2300, 2300]
+
+
+def test_broadcast_is_limited_by_rows_and_bytes(spark):
+    table = spark.createDataFrame([(1, "x" * 1000), (2, None)], "id int, text string")
+    assert fits_broadcast(table, 2, 1064)
+    assert not fits_broadcast(table, 1) and not fits_broadcast(table, 2, 1063)
+    assert fits_broadcast(table.limit(0), 0, 0)
