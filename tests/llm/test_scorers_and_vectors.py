@@ -83,6 +83,31 @@ def test_neighbours_are_nearly_all_found(vectors):
     assert hits >= 0.9 * 10 * 30
 
 
+def test_clustered_vectors_need_few_lists():
+    rng = np.random.default_rng(8)
+    x = (rng.normal(size=(50, 1, 16)) * 10 + rng.normal(size=(50, 40, 16))).reshape(-1, 16)
+    x = x[rng.permutation(len(x))]
+    apart = rng.normal(size=(2000, 16))
+    few, many = (neighbours.visits_needed(v, neighbours.centres(v, 40), 10, 0.97) for v in (x, apart))
+    assert few <= 5 < many <= 40
+    assert neighbours.visits_needed(x[:1], x[:1], 10, 0.97) == 1
+
+
+def test_neighbours_across_shelves_and_blocks_of_queries(spark, folder, monkeypatch):
+    monkeypatch.setattr(neighbours, "SHELF_ROWS", 300)
+    monkeypatch.setattr(neighbours, "QUERY_ROWS", 20)
+    table = spark.read.parquet(f"{folder}/embeddings.parquet").where("vec_id < 4000")
+    rows = table.where(neighbours.is_comparable()).toPandas()
+    ids, x = rows["vec_id"].to_numpy(), neighbours.matrix(rows["embedding"])
+    found = neighbours.nearest(table, table.where("vec_id % 100 = 0")).toPandas()
+    hits = 0
+    for query_id, own in found.groupby("query_id"):
+        score = np.sqrt(((x - x[ids == query_id][0]) ** 2).sum(axis=1))
+        score[ids == query_id] = np.inf
+        hits += len(set(own["vec_id"]) & set(ids[np.lexsort((ids, score))[:10]]))
+    assert len(found) == 10 * (ids % 100 == 0).sum() and hits >= 0.9 * len(found)
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     documents = spark.read.parquet(f"{folder}/documents.parquet")
