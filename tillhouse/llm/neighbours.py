@@ -37,7 +37,9 @@ PROBES = 400
 COLUMNS = 16
 #: Standard errors above the best distance at which a candidate is abandoned.
 SIGNIFICANCE = 2.1
-SHELF_ROWS = 8192
+#: Rows of a shelf, at most; fewer where that would leave less than SHELVES of them.
+SHELF_ROWS = 16_384
+SHELVES = 16
 #: Queries that a task answers, at most.
 QUERY_ROWS = 16_384
 
@@ -129,8 +131,9 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, recall:
     for number, size in stored.groupBy("list").count().collect():
         sizes[number] = size
     ends = np.cumsum(sizes)
-    shelves = int((ends[-1] - 1) // SHELF_ROWS) + 1
-    first, last = (ends - sizes) // SHELF_ROWS, (ends - 1) // SHELF_ROWS
+    rows = int(min(SHELF_ROWS, -(-n // SHELVES)))
+    shelves = int((ends[-1] - 1) // rows) + 1
+    first, last = (ends - sizes) // rows, (ends - 1) // rows
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -163,7 +166,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = NEIGHBOURS, recall:
         "vec_id",
         "embedding",
         "list",
-        F.floor(place / SHELF_ROWS).alias("shelf"),
+        F.floor(place / rows).alias("shelf"),
         F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block"),
     )
 
