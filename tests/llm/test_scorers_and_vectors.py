@@ -108,6 +108,16 @@ def test_neighbours_across_shelves_and_blocks_of_queries(spark, folder, monkeypa
     assert len(found) == 10 * (ids % 100 == 0).sum() and hits >= 0.9 * len(found)
 
 
+def test_neighbours_of_tiny_tables(spark):
+    rows = [(100, [1.0, 0.0]), (100, [1.0, 0.0]), (7, [1.0, 0.5]), (8, None)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    asked = table.where("vec_id = 7")
+    assert neighbours.nearest(table.limit(0), asked).count() == 0
+    assert neighbours.nearest(asked, asked).count() == 0
+    assert neighbours.nearest(table, asked.limit(0)).count() == 0
+    assert [tuple(r) for r in neighbours.nearest(table, asked).orderBy("rank").collect()] == [(7, 1, 100, 0.5), (7, 2, 100, 0.5)]
+
+
 def test_pipeline_stages_keep_the_columns(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     documents = spark.read.parquet(f"{folder}/documents.parquet")
