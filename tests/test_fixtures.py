@@ -129,3 +129,18 @@ def test_type_inference_with_missing_tokens(spark):
     assert got["b"]["inferred_type"] == "double" and got["b"]["missing"] == 1
     assert got["c"]["inferred_type"] == "timestamp" and got["c"]["missing"] == 1
     assert got["d"]["inferred_type"] == "string" and got["d"]["present"] == 3
+
+
+def test_profile_tells_rows_apart_without_holding_their_texts(spark):
+    from tillhouse.plans.profiling import profile_lines
+    from tillhouse.schema import RAW_COLUMNS
+
+    row = dict.fromkeys(RAW_COLUMNS, "1") | {"country": "UK"}
+    rows = [row, row, row | {"invoice": None}, row | {"invoice": ""}, row | {"invoice": "-"}, row | {"invoice": None},
+            row | {"invoice": "11", "stock_code": ""}, row | {"invoice": "", "stock_code": "11"}, row | {"country": None}]
+    lines = spark.createDataFrame([tuple(r[c] for c in RAW_COLUMNS) for r in rows], ", ".join(f"{c} string" for c in RAW_COLUMNS))
+    profile = profile_lines(lines)
+    got = profile.first()
+    assert (got["total_rows"], got["duplicate_rows"], got["distinct_countries"]) == (9, 2, 1)
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert not any("description#" in line for line in plan.splitlines() if "Aggregate" in line)

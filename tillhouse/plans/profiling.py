@@ -33,6 +33,13 @@ def _weighted(cond: Column) -> Column:
     return F.coalesce(F.sum(F.when(cond, F.col("_n")).otherwise(0)), F.lit(0)).cast("bigint")
 
 
+def row_digest(columns: list[str]) -> Column:
+    """The SHA-256 of some text columns, nulls told from empty texts: equal rows can be
+    found by it without holding their texts."""
+    parts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
+    return F.unhex(F.sha2(F.concat(*parts).cast("binary"), 256))
+
+
 def profile_lines(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
     """The raw profile of ``lines``, overall or per ``by`` group.
 
@@ -42,14 +49,22 @@ def profile_lines(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
     negative_price (numeric price below zero).
     """
     by = by or []
-    groups = lines.groupBy(*by, *RAW_COLUMNS).agg(F.count(F.lit(1)).alias("_n"))
+    marked = lines.select(
+        *by,
+        "country",
+        (as_number("quantity") < 0).alias("_returned"),
+        F.col("customer_id").isNull().alias("_guest"),
+        (as_number("price") < 0).alias("_refunded"),
+        row_digest(RAW_COLUMNS).alias("_row"),
+    )
+    groups = marked.groupBy(*marked.columns).agg(F.count(F.lit(1)).alias("_n"))
     return groups.groupBy(*by).agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
-        _weighted(as_number("quantity") < 0).alias("negative_quantity"),
-        _weighted(F.col("customer_id").isNull()).alias("missing_customer"),
+        _weighted(F.col("_returned")).alias("negative_quantity"),
+        _weighted(F.col("_guest")).alias("missing_customer"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
         F.count_distinct("country").alias("distinct_countries"),
-        _weighted(as_number("price") < 0).alias("negative_price"),
+        _weighted(F.col("_refunded")).alias("negative_price"),
     )
 
 
