@@ -78,6 +78,17 @@ def test_phrases_match_counting_all(documents, monkeypatch, in_one_trie):
     assert got == {(lang, k): (*own, total[lang]) for lang, all_own in want.items() for k, own in enumerate(sorted(all_own)[:25], 1)}
 
 
+def test_phrases_are_counted_in_tasks_alone(documents, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("candidates reached the driver")
+
+    monkeypatch.setattr(tries, "build", refuse)
+    monkeypatch.setattr(type(documents), "toArrow", refuse)
+    texts = documents.selectExpr("coalesce(lang, 'und') AS lang", "coalesce(text, '') AS text")
+    found = {(r["lang"], r["phrase"]): r["n"] for r in phrases.frequent_phrases(texts).collect()}
+    assert found["und", "the the the the"] >= 157
+
+
 def test_source_divergence_matches_a_sum_over_all_terms(documents, monkeypatch):
     monkeypatch.setattr(divergence, "BLOCK_TERMS", 3)
     monkeypatch.setattr(divergence, "BLOCK_SOURCES", 2)
