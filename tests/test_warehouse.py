@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators import quality
 from tillhouse.operators.warehouse import Warehouse, load_time
-from tillhouse.plans import batch, runlog
+from tillhouse.plans import batch, loading, runlog
 from tillhouse.plans.loading import load_fact_sales, stored_warehouse
 from tillhouse.sources import processed_zone, tables
 
@@ -201,3 +201,19 @@ def test_load_time_does_not_depend_on_the_local_zone(spark, monkeypatch):
     finally:
         monkeypatch.undo()
         time.tzset()
+
+
+def test_fact_load_cleans_every_line_once(spark, monkeypatch):
+    root = data_dir("0.001")
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(text):
+        seen.add(1)
+        return text
+
+    lines = loading.clean_transactions(spark, root)
+    expected = lines.count()
+    monkeypatch.setattr(loading, "clean_transactions", lambda *_: lines.withColumn("country", counted("country")))
+    loading.load_fact_sales(spark, root)
+    assert seen.value == expected
