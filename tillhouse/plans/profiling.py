@@ -34,10 +34,10 @@ def _weighted(cond: Column) -> Column:
 
 
 def row_digest(columns: list[str]) -> Column:
-    """The SHA-256 of some text columns, nulls told from empty texts: equal rows can be
-    found by it without holding their texts."""
+    """Half of the SHA-256 of some text columns, nulls told from empty texts: equal rows can
+    be found by these 16 bytes without holding their texts."""
     parts = [F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]
-    return F.unhex(F.sha2(F.concat(*parts).cast("binary"), 256))
+    return F.unhex(F.substring(F.sha2(F.concat(*parts).cast("binary"), 256), 1, 32))
 
 
 def profile_lines(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
@@ -49,22 +49,19 @@ def profile_lines(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
     negative_price (numeric price below zero).
     """
     by = by or []
-    marked = lines.select(
-        *by,
-        "country",
-        (as_number("quantity") < 0).alias("_returned"),
-        F.col("customer_id").isNull().alias("_guest"),
-        (as_number("price") < 0).alias("_refunded"),
-        row_digest(RAW_COLUMNS).alias("_row"),
-    )
+    # Distinct lines are held in memory, so what is known of a line takes one number.
+    tests = [as_number("quantity") < 0, F.col("customer_id").isNull(), as_number("price") < 0]
+    bits = [F.when(test, 1 << i).otherwise(0) for i, test in enumerate(tests)]
+    marked = lines.select(*by, "country", (bits[0] + bits[1] + bits[2]).alias("_tests"), row_digest(RAW_COLUMNS).alias("_row"))
+    returned, guest, refunded = (F.col("_tests").bitwiseAND(F.lit(1 << i)) > 0 for i in range(len(tests)))
     groups = marked.groupBy(*marked.columns).agg(F.count(F.lit(1)).alias("_n"))
     return groups.groupBy(*by).agg(
         F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
-        _weighted(F.col("_returned")).alias("negative_quantity"),
-        _weighted(F.col("_guest")).alias("missing_customer"),
+        _weighted(returned).alias("negative_quantity"),
+        _weighted(guest).alias("missing_customer"),
         F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
         F.count_distinct("country").alias("distinct_countries"),
-        _weighted(F.col("_refunded")).alias("negative_price"),
+        _weighted(refunded).alias("negative_price"),
     )
 
 
