@@ -6,6 +6,7 @@ from tillhouse.functions.casts import (
     ascending_nulls_last,
     integer_part,
     is_cancellation,
+    is_number,
     is_valid_price,
     line_total,
     month_text,
@@ -22,6 +23,7 @@ __all__ = [
     "ascending_nulls_last",
     "integer_part",
     "is_cancellation",
+    "is_number",
     "is_valid_price",
     "line_total",
     "month_text",

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tillhouse.functions import as_number, integer_part, parse_timestamp
+from tillhouse.functions import as_number, integer_part, is_number, parse_timestamp
 from tillhouse.operators.joins import join_small
 from tillhouse.plans.cleaning import CLEAN_LINES_SQL, CURRENT_LINES_SQL, clean_transactions, current_lines
 from tillhouse.schema import BATCH_COLUMNS, RAW_COLUMNS
@@ -246,39 +246,23 @@ def infer_types(lines: DataFrame, cols: list[str], tokens: list[str] | None = No
     double, timestamp or string), present and missing values (nulls and
     missing-value tokens), and the values that do not fit the type.
 
-    A single aggregation counts, per column, the values that parse as each
-    candidate type; the narrowest type every present value fits wins.
+    An aggregation counts, per column, the values that parse as each candidate
+    type; the narrowest type every present value fits wins.  Columns become rows
+    first, so that one short test serves all of them.
     """
     tokens = MISSING_TOKENS if tokens is None else tokens
-    aggs = []
-    for c in cols:
-        raw = F.col(c)
-        present = raw.isNotNull() & ~F.trim(raw).isin(tokens)
-        aggs += [
-            F.count_if(present).alias(f"{c}__present"),
-            F.count_if(~present).alias(f"{c}__missing"),
-            F.count_if(present & integer_part(c, "bigint").isNotNull() & F.trim(raw).rlike(r"^[+-]?[0-9]+$")).alias(f"{c}__bigint"),
-            F.count_if(present & F.trim(raw).try_cast("double").isNotNull()).alias(f"{c}__double"),
-            F.count_if(present & parse_timestamp(F.trim(raw)).isNotNull()).alias(f"{c}__timestamp"),
-        ]
-    wide = lines.agg(*aggs)
-    stacked = wide.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.col(f"{c}__present").alias("present"),
-                        F.col(f"{c}__missing").alias("missing"),
-                        F.col(f"{c}__bigint").alias("n_bigint"),
-                        F.col(f"{c}__double").alias("n_double"),
-                        F.col(f"{c}__timestamp").alias("n_timestamp"),
-                    )
-                    for c in cols
-                ]
-            )
-        ).alias("s")
-    ).select("s.*")
+    text = F.trim("value")
+    values = lines.unpivot([], cols, "column_name", "value").withColumn("present", F.col("value").isNotNull() & ~text.isin(tokens))
+    whole = text.rlike(r"^[+-]?[0-9]+$") & (text.try_cast("bigint").isNotNull() | integer_part("value", "bigint").isNotNull())
+    counts = values.groupBy("column_name").agg(
+        F.count_if("present").alias("present"),
+        F.count_if(~F.col("present")).alias("missing"),
+        F.count_if(F.col("present") & whole).alias("n_bigint"),
+        F.count_if(F.col("present") & is_number("value")).alias("n_double"),
+        F.count_if(F.col("present") & parse_timestamp(text).isNotNull()).alias("n_timestamp"),
+    )
+    names = lines.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    stacked = names.join(counts, "column_name", "left").fillna(0)
     inferred = (
         F.when((F.col("present") > 0) & (F.col("n_bigint") == F.col("present")), "bigint")
         .when((F.col("present") > 0) & (F.col("n_double") == F.col("present")), "double")
