@@ -1,10 +1,8 @@
 """Profiling the raw lines: defect counts, missing values, repeats and lag.
 
 Profiles run on the current raw lines (the latest landing of each file).  The
-whole-row duplicate count needs every distinct line once, so each profile
-groups identical lines first, with a partial (map-side) aggregation, and then
-weights the per-line tests by the group size: one shuffle of distinct lines
-serves all metrics, and a line repeated a million times costs one row.
+whole-row duplicate count needs every distinct line once, told by a short digest;
+all other metrics are plain counts.
 """
 
 from __future__ import annotations
@@ -49,20 +47,21 @@ def profile_lines(lines: DataFrame, by: list[str] | None = None) -> DataFrame:
     negative_price (numeric price below zero).
     """
     by = by or []
-    # Distinct lines are held in memory, so what is known of a line takes one number.
-    tests = [as_number("quantity") < 0, F.col("customer_id").isNull(), as_number("price") < 0]
-    bits = [F.when(test, 1 << i).otherwise(0) for i, test in enumerate(tests)]
-    marked = lines.select(*by, "country", (bits[0] + bits[1] + bits[2]).alias("_tests"), row_digest(RAW_COLUMNS).alias("_row"))
-    returned, guest, refunded = (F.col("_tests").bitwiseAND(F.lit(1 << i)) > 0 for i in range(len(tests)))
-    groups = marked.groupBy(*marked.columns).agg(F.count(F.lit(1)).alias("_n"))
-    return groups.groupBy(*by).agg(
-        F.coalesce(F.sum("_n"), F.lit(0)).cast("bigint").alias("total_rows"),
-        _weighted(returned).alias("negative_quantity"),
-        _weighted(guest).alias("missing_customer"),
-        F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint").alias("duplicate_rows"),
+    counts = lines.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(as_number("quantity") < 0).alias("negative_quantity"),
+        F.count_if(F.col("customer_id").isNull()).alias("missing_customer"),
+        F.count(F.lit(1)).alias("duplicate_rows"),
         F.count_distinct("country").alias("distinct_countries"),
-        _weighted(refunded).alias("negative_price"),
+        F.count_if(as_number("price") < 0).alias("negative_price"),
     )
+    # Distinct lines are held in memory, so only digests are kept, and they are dealt by
+    # value before that: a task then holds its share of them, not all lines of a file.
+    # What the distinct lines leave of all lines are the copies.
+    rows = lines.select(*by, row_digest(RAW_COLUMNS).alias("_row")).repartition("_row", *by)
+    firsts = rows.distinct().groupBy(*by).agg((-F.count(F.lit(1))).alias("duplicate_rows"))
+    both = counts.unionByName(firsts, allowMissingColumns=True)
+    return both.groupBy(*by).agg(*[F.coalesce(F.sum(m), F.lit(0)).cast("bigint").alias(m) for m in PROFILE_METRICS])
 
 
 def count_rows(lines: DataFrame) -> DataFrame:
