@@ -18,21 +18,18 @@ def connected_components(links: DataFrame) -> DataFrame:
     checkpoint_root(links.sparkSession)
     edges = links.select("a", "b").where("a <> b").distinct().checkpoint()
     while True:
-        arcs = edges.union(edges.select("b", "a"))
+        arcs = edges.selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
         lowest = arcs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
-        stars = (
+        edges = (
             arcs.join(lowest, "a")
-            .select(F.col("b").alias("a"), F.col("low").alias("b"))
-            .union(lowest.select("a", F.col("low").alias("b")))
+            .selectExpr("inline(array(struct(b AS a, low AS b), struct(a, low AS b)))")
             .where("a <> b")
             .distinct()
             .checkpoint()
         )
         # A star has one arc per leaf, and no centre that is a leaf.
-        crowded = stars.groupBy("a").count().where("count > 1").select("a")
-        chained = stars.select(F.col("b").alias("a")).join(stars.select("a"), "a", "left_semi")
-        edges = stars
-        if crowded.union(chained).isEmpty():
+        ends = edges.selectExpr("inline(array(struct(a AS node, 1 AS arcs, 0 AS centre), struct(b AS node, 0 AS arcs, 1 AS centre)))")
+        nodes = ends.groupBy("node").agg(F.sum("arcs").alias("arcs"), F.max("centre").alias("centre"))
+        if not nodes.agg(F.count_if(F.expr("arcs > 0 and arcs + centre > 1"))).first()[0]:
             break
-    leaves = edges.select(F.col("a").alias("node"), F.col("b").alias("component_id"))
-    return leaves.union(edges.select(F.col("b"), F.col("b"))).distinct()
+    return edges.selectExpr("inline(array(struct(a AS node, b AS component_id), struct(b AS node, b AS component_id)))").distinct()

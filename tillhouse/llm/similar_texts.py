@@ -100,8 +100,9 @@ def _first_shingles(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
 def _with_both_ends(pairs: DataFrame, of: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """``pairs`` (a, b) with the columns that ``of`` returns for the documents of each end."""
+    # One table serves both ends, so its documents are looked up and sent to the tasks once.
+    own = of(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
     for end in ("a", "b"):
-        own = of(pairs.select(F.col(end).alias("doc_id")).distinct())
         pairs = pairs.join(own.select(F.col("doc_id").alias(end), *(F.col(c).alias(f"{c}_{end}") for c in own.columns[1:])), end)
     return pairs
 
